@@ -381,7 +381,7 @@ def redecode_detections(records: DataFrame) -> DataFrame:
     """Decode published boat records (key/value text) again and wrap each as a detection."""
     as_landed = records.select(F.encode("key", "UTF-8").alias("key"), F.encode("value", "UTF-8").alias("value"),
                                "topic", "partition", "offset", F.col("ts").alias("timestamp"))
-    decoded = ingest.decode(as_landed, BOAT_FIELDS).where(F.col("reason").isNull())
+    decoded = ingest.ingest_boats(as_landed)
     return export.flat_detections(decoded).select(*DETECTION_COLUMNS)
 
 
