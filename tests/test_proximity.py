@@ -62,3 +62,30 @@ def test_flagship_matches_the_sequential_model(spark, data_dir):
     got = {(r["topic"], r["partition"], r["offset"]): r["colliding"]
            for r in jobs.fleet_enrich_batch(spark, data_dir).collect()}
     assert got == model
+
+
+def test_pairs_and_nearest_match_brute_force_on_landed_tables(spark, data_dir):
+    import math
+    rows = sorted(({"key": (r.topic, r.partition, r.offset), "name": r.name, "x": r.x, "y": r.y,
+                    "arr": (r.ts, r.topic, r.partition, r.offset)} for r in jobs._union(spark, data_dir).collect()),
+                  key=lambda r: r["arr"])
+    last, near, pairs = {}, {}, set()
+    for r in rows:
+        best = None
+        for n, (x, y, k) in last.items():
+            if n != r["name"]:
+                d = math.hypot(r["x"] - x, r["y"] - y)
+                best = (d, n) if best is None or (d, n) < best else best
+                if d < 10:
+                    pairs.add((r["key"], n, k))
+        near[r["key"]] = best
+        last[r["name"]] = (r["x"], r["y"], r["key"])
+    got = {(r.topic, r.partition, r.offset): r for r in jobs.nearest_distance(spark, data_dir).collect()}
+    for k, best in near.items():
+        if best is None:
+            assert got[k].distance is None
+        else:
+            assert abs(got[k].distance - best[0]) < 1e-9 and got[k].nearest_name == best[1]
+    found = {((r.topic, r.partition, r.offset), r.other_name, (r.other_topic, r.other_partition, r.other_offset))
+             for r in jobs.collision_pairs(spark, data_dir).collect()}
+    assert found == pairs
