@@ -74,10 +74,16 @@ def test_speedboat_heading_reference_value(spark):
     assert row["type"] == "speedboat" and row["orientation"] == pytest.approx(1.1071487665176392, abs=1e-7)
 
 
-def test_hot_boat_spread_over_buckets_gives_the_same_neighbours(spark):
+def test_hot_boat_spread_over_buckets_gives_the_same_neighbours(spark, monkeypatch):
+    from tidewatch.operators import sequence
     rows = [("hot", i, 0, i) for i in range(60)] + [("cold", i, 1, i) for i in range(0, 60, 7)]
     df = fixes(spark, rows)
+    wide = kinematics.pairwise_velocity(df).orderBy("offset").collect()
+    monkeypatch.setattr(sequence, "SPLIT_ROWS", 0)
     narrow = kinematics.pairwise_velocity(df, bucket_seconds=3).orderBy("offset").collect()
-    wide = kinematics.pairwise_velocity(df, bucket_seconds=10**6).orderBy("offset").collect()
+    anchored_narrow = kinematics.anchored_velocity(df, bucket_seconds=3).orderBy("offset").collect()
+    monkeypatch.setattr(sequence, "SPLIT_ROWS", 10**9)
+    anchored_wide = kinematics.anchored_velocity(df).orderBy("offset").collect()
+    assert [(r["offset"], r["vx"]) for r in anchored_narrow] == [(r["offset"], r["vx"]) for r in anchored_wide]
     assert [(r["offset"], r["x"], r["vx"]) for r in narrow] == [(r["offset"], r["x"], r["vx"]) for r in wide]
     assert len(narrow) == len(rows) - 2

@@ -42,9 +42,15 @@ def test_pairs_and_nearest_agree_with_flags(spark):
         assert flags[k] == (r["distance"] is not None and r["distance"] < 10)
 
 
-def test_random_fleets_match_the_sequential_model(spark):
+import pytest
+
+
+@pytest.mark.parametrize("split_rows", [0, 10**9])
+def test_random_fleets_match_the_sequential_model(spark, monkeypatch, split_rows):
+    from tidewatch.operators import sequence
+    monkeypatch.setattr(sequence, "SPLIT_ROWS", split_rows)
     rng = random.Random(7)
-    for trial in range(4):
+    for trial in range(3):
         rows = [(f"b{rng.randrange(6)}", rng.uniform(-40, 40), rng.uniform(-40, 40)) for _ in range(120)]
         rows += [("b0", 10.0 * k, 0.0) for k in range(-3, 4)]
         fleet = fleet_frame(spark, rows)

@@ -33,7 +33,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewatch.functions.vector import distance, is_finite
-from tidewatch.operators.sequence import DEFAULT_BUCKET_SECONDS, carry, next_row, time_bucket
+from tidewatch.operators import sequence
+from tidewatch.operators.sequence import DEFAULT_BUCKET_SECONDS, carry, largest_group, next_row, time_bucket
 from tidewatch.session import materialize
 
 DEFAULT_THRESHOLD = 10.0
@@ -120,8 +121,11 @@ def matches(fleet: DataFrame, radius: float = DEFAULT_THRESHOLD, span: tuple | N
                            F.lit(None).cast(mark_type).alias("mark")) \
         .unionByName(marks.select("gx", "gy", "other", F.col("arr").alias("o"),
                                   F.lit(None).cast(probe_type).alias("probe"), "mark"))
+    # A (cell, other boat) group holds at most nine marks per row of that boat in the cell,
+    # plus the probes paired with it; sized from the rows, which are already materialised.
+    per_cell = largest_group(rows, ["cx", "cy", "name"])
     found = carry(events, ["gx", "gy", "other"], "o", F.col("mark"),
-                  time_bucket(F.col("o.ts"), bucket_seconds), "found")
+                  time_bucket(F.col("o.ts"), bucket_seconds), "found", split=per_cell * 9 > sequence.SPLIT_ROWS // 2)
     live = found.where(F.col("probe").isNotNull() & F.col("found").isNotNull()
                        & (F.col("found.end").isNull() | (F.col("o") < F.col("found.end"))))
     d = distance(F.col("probe.ax"), F.col("probe.ay"), F.col("found.bx"), F.col("found.by"))

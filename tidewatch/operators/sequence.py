@@ -17,8 +17,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_BUCKET_SECONDS = 300
+# Largest group a single window task may sort; above it the bucketed plan is used.
+SPLIT_ROWS = 1_000_000
 
 
 def time_bucket(ts: Column, seconds: int = DEFAULT_BUCKET_SECONDS) -> Column:
@@ -26,20 +29,48 @@ def time_bucket(ts: Column, seconds: int = DEFAULT_BUCKET_SECONDS) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(int(seconds) * 1_000_000)).cast("long")
 
 
+def _sort_keys(df: DataFrame, order: str) -> list[Column]:
+    """Sort keys for ``order``: a struct's fields one by one, so the leading field gets a sort prefix."""
+    dtype = df.schema[order].dataType
+    if isinstance(dtype, T.StructType):
+        return [F.col(f"{order}.{f.name}") for f in dtype.fields]
+    return [F.col(order)]
+
+
+def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
+    """Row count of the largest key group (one aggregate, combined map-side)."""
+    top = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+    return int(top or 0)
+
+
+def needs_split(df: DataFrame, keys: Sequence[str], limit: int | None = None) -> bool:
+    """Whether some key holds more rows than one window task should sort."""
+    return largest_group(df, keys) > (SPLIT_ROWS if limit is None else limit)
+
+
 def carry(df: DataFrame, keys: Sequence[str], order: str, value: Column, bucket: Column,
-          out: str, backward: bool = False) -> DataFrame:
+          out: str, backward: bool = False, split: bool | None = None) -> DataFrame:
     """Add ``out``: the last non-null ``value`` among the strictly earlier rows of the same key.
 
     With ``backward=True`` it is the first non-null value among the strictly
     later rows instead. ``order`` names an orderable column (often a struct)
     that is unique within a key; ``bucket`` must be monotone in it.
+
+    ``split`` chooses the plan: the bucketed two-level plan (True), one window
+    per key (False), or, when None, whichever fits the largest key group
+    (measured with one aggregate).
     """
     keys = list(keys)
     o = F.col(order)
+    sort_o = [c.desc() if backward else c.asc() for c in _sort_keys(df, order)]
+    if split is None:
+        split = needs_split(df, keys)
+    if not split:
+        whole = Window.partitionBy(*keys).orderBy(*sort_o).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumn(out, F.last(value, ignorenulls=True).over(whole))
     tmp = df.withColumn("_cb", bucket).withColumn("_cv", value)
-    sort_o = o.desc() if backward else o.asc()
     sort_b = F.col("_cb").desc() if backward else F.col("_cb").asc()
-    inside = Window.partitionBy(*keys, "_cb").orderBy(sort_o) \
+    inside = Window.partitionBy(*keys, "_cb").orderBy(*sort_o) \
         .rowsBetween(Window.unboundedPreceding, -1)
     tmp = tmp.withColumn("_cin", F.last("_cv", ignorenulls=True).over(inside))
     pick = F.min_by if backward else F.max_by
@@ -52,15 +83,16 @@ def carry(df: DataFrame, keys: Sequence[str], order: str, value: Column, bucket:
 
 
 def previous_row(df: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str], out: str,
-                 bucket: Column) -> DataFrame:
+                 bucket: Column, split: bool | None = None) -> DataFrame:
     """Add ``out``: a struct of ``columns`` from the row just before, per key (null for the first)."""
-    return carry(df, keys, order, F.struct(*[F.col(c) for c in columns]), bucket, out)
+    return carry(df, keys, order, F.struct(*[F.col(c) for c in columns]), bucket, out, split=split)
 
 
 def next_row(df: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str], out: str,
-             bucket: Column) -> DataFrame:
+             bucket: Column, split: bool | None = None) -> DataFrame:
     """Add ``out``: a struct of ``columns`` from the row just after, per key (null for the last)."""
-    return carry(df, keys, order, F.struct(*[F.col(c) for c in columns]), bucket, out, backward=True)
+    return carry(df, keys, order, F.struct(*[F.col(c) for c in columns]), bucket, out, backward=True,
+                 split=split)
 
 
 def first_row(df: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str], out: str,
@@ -99,7 +131,7 @@ def running_max(df: DataFrame, keys: Sequence[str], order: str, value: Column, b
     """
     keys = list(keys)
     tmp = df.withColumn("_mb", bucket).withColumn("_mv", value)
-    inside = Window.partitionBy(*keys, "_mb").orderBy(F.col(order)) \
+    inside = Window.partitionBy(*keys, "_mb").orderBy(*_sort_keys(df, order)) \
         .rowsBetween(Window.unboundedPreceding, -1)
     tmp = tmp.withColumn("_min", F.max("_mv").over(inside))
     tops = tmp.groupBy(*keys, "_mb").agg(F.max("_mv").alias("_top"))
