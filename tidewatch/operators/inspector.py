@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.operators import monitor
-from tidewatch.sources.landed import arrival, distinct_messages, subscribe
+from tidewatch.sources.landed import distinct_messages, subscribe
 
 
 def session(messages: DataFrame, topics: Sequence[str] | None = None,

@@ -16,7 +16,6 @@ from tidewatch.functions.vector import distance, heading, ieee_divide, is_finite
 from tidewatch.operators.sequence import (DEFAULT_BUCKET_SECONDS, first_row, last_per_key,
                                           previous_row, time_bucket)
 from tidewatch.schemas import ENRICHED_COLUMNS
-from tidewatch.sources.landed import arrival
 
 DEFAULT_HORIZONS = (0.0, 10.0, 60.0, 300.0)
 

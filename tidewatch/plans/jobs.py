@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.operators import export, fleet, ingest, kinematics, monitor, names, proximity
 from tidewatch.operators.ingest import BOAT_FIELDS, SAILBOAT_FIELDS, SPEEDBOAT_FIELDS
-from tidewatch.schemas import BOAT_COLUMNS, BOAT_TOPIC, DETECTION_TOPIC, ENRICHED_COLUMNS
+from tidewatch.schemas import BOAT_TOPIC, DETECTION_TOPIC, ENRICHED_COLUMNS
 from tidewatch.session import materialize
 from tidewatch.sources import landed
 
@@ -122,11 +122,13 @@ def feed_quality_report(spark, folder):
 # ---------------------------------------------------------------- kinematics
 
 def _speed(spark, folder):
-    return ingest.ingest_speedboats(speedboat_reports(spark, folder))
+    """Decoded speedboats, written once: later steps size, window and join them without re-parsing JSON."""
+    return materialize(ingest.ingest_speedboats(speedboat_reports(spark, folder)))
 
 
 def _sail(spark, folder):
-    return ingest.ingest_sailboats(sailboat_reports(spark, folder))
+    """Decoded sailboat fixes, written once for the same reason."""
+    return materialize(ingest.ingest_sailboats(sailboat_reports(spark, folder)))
 
 
 def speedboat_heading(spark, folder):
@@ -182,22 +184,10 @@ def project_positions(spark, folder, horizons: Sequence[float] = kinematics.DEFA
 
 # ---------------------------------------------------------------- the fleet job and collisions
 
-def _raw_span(*raws: DataFrame) -> tuple:
-    """First and last broker time over raw tables: a one-column scan each."""
-    lo = hi = None
-    for r in raws:
-        row = r.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
-        if row["lo"] is not None:
-            lo = row["lo"] if lo is None else min(lo, row["lo"])
-            hi = row["hi"] if hi is None else max(hi, row["hi"])
-    return lo, hi
-
-
 def enriched_fleet(spark, folder) -> tuple[DataFrame, tuple]:
     """The merged fleet rows with their arrival struct, and the broker-time span of the inputs."""
     rows = materialize(kinematics.with_arrival(_union(spark, folder)))
-    span = _raw_span(speedboat_reports(spark, folder), sailboat_reports(spark, folder))
-    return rows, span
+    return rows, proximity.time_span(rows)
 
 
 def _flagged(spark, folder, threshold: float) -> DataFrame:
@@ -218,7 +208,7 @@ def run_fleet_enrich_batch(spark, folder, output_path: str, threshold: float = p
 
 def flag_collisions(spark, folder, threshold: float = proximity.DEFAULT_THRESHOLD):
     boats = materialize(kinematics.with_arrival(ingest.ingest_boats(boat_feed(spark, folder))))
-    span = _raw_span(boat_feed(spark, folder))
+    span = proximity.time_span(boats)
     out = proximity.flag_collisions(boats.drop("colliding"), threshold, span)
     return out.select("topic", "partition", "offset", "name", "x", "y", "t", "colliding")
 
