@@ -24,10 +24,12 @@ def read_landed(spark: SparkSession, path: str, min_partitions: int | None = Non
     are left as scanned.
     """
     df = spark.read.schema(MESSAGE).parquet(path)
-    floor = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < floor:
-        df = df.repartition(floor)
-    return df
+    try:
+        floor = min_partitions or spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as it is
+        return df
+    return df.repartition(floor) if splits < floor else df
 
 
 def read_landed_stream(spark: SparkSession, path: str, files_per_batch: int | None = 1) -> DataFrame:
