@@ -231,6 +231,11 @@ def stateful_filter_map(messages: DataFrame, field_name: str = "level", bucket_s
 
 # ---------------------------------------------------------------- stacks and archives
 
+def _utc_floor(ts: str, seconds: int) -> Column:
+    """A timestamp floored to whole UTC periods of ``seconds``, independent of the session time zone."""
+    return F.timestamp_micros(time_bucket(F.col(ts), seconds) * F.lit(int(seconds) * 1_000_000))
+
+
 def stack_messages(messages: DataFrame) -> DataFrame:
     """Per topic and UTC hour, the passing messages as one JSON array in arrival order.
 
@@ -239,8 +244,8 @@ def stack_messages(messages: DataFrame) -> DataFrame:
     """
     d = with_line(_passing(messages.select(*MESSAGE_KEY, "timestamp", "value")), "e", json_string)
     d = distinct_messages(d.drop("value")).withColumn("arr", arrival())
-    d = d.select("topic", "arr", F.date_trunc("hour", "timestamp").alias("hour"),
-                 F.date_trunc("minute", "timestamp").alias("minute"), "e")
+    d = d.select("topic", "arr", _utc_floor("timestamp", HOUR).alias("hour"),
+                 _utc_floor("timestamp", 60).alias("minute"), "e")
     pieces = d.groupBy("topic", "hour", "minute").agg(
         F.array_sort(F.collect_list(F.struct("arr", "e"))).alias("items"))
     pieces = pieces.select("topic", "hour", "minute", F.size("items").alias("n"),
