@@ -216,9 +216,29 @@ def _watermarked(stream: DataFrame, tick_seconds: int, ticks: int = 2) -> DataFr
     return stream.withWatermark("timestamp", delay).dropDuplicates([*MESSAGE_KEY, "timestamp"])
 
 
+def _upsert_windows(updates: DataFrame, keys: list[str], output: str, checkpoint: str,
+                    trigger: dict | None) -> StreamingQuery:
+    """Run a windowed aggregate in update mode, replacing each window's row in a versioned table.
+
+    Update mode emits a window's full current value whenever it changes, so the
+    table holds every window seen so far, including those the watermark has not
+    closed yet when the input ends. The watermark still bounds the state.
+    """
+    def step(batch: DataFrame, batch_id: int) -> None:
+        current = state.read_before(batch.sparkSession, output, batch_id)
+        merged = batch if current is None else current.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
+        state.write_version(merged, output, batch_id)
+
+    return (updates.writeStream.outputMode("update").foreachBatch(step)
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start())
+
+
 def start_message_rate(stream: DataFrame, output: str, checkpoint: str, tick_seconds: int = monitor.HOUR,
                        trigger: dict | None = None) -> StreamingQuery:
-    """Sliding ten-tick message rate per topic by broker time, appended as windows close."""
+    """Sliding ten-tick message rate per topic by broker time (UTC-aligned windows).
+
+    Read the table with ``read_latest_version``.
+    """
     tick = f"{int(tick_seconds)} seconds"
     size = f"{int(tick_seconds) * 10} seconds"
     counts = (_watermarked(stream, tick_seconds).groupBy(F.window("timestamp", size, tick), "topic")
@@ -226,20 +246,18 @@ def start_message_rate(stream: DataFrame, output: str, checkpoint: str, tick_sec
     out = counts.select("topic", F.col("window.start").alias("window_start"),
                         F.col("window.end").alias("window_end"), "messages",
                         (F.round(F.col("messages") * 10 / 10, 0) / 10).alias("rate"))
-    return (out.writeStream.outputMode("append").format("parquet").option("path", output)
-            .option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start())
+    return _upsert_windows(out, ["topic", "window_start"], output, checkpoint, trigger)
 
 
 def start_sample_latest(stream: DataFrame, output: str, checkpoint: str, tick_seconds: int = monitor.HOUR,
                         trigger: dict | None = None) -> StreamingQuery:
-    """Last passing message per topic and tumbling tick, appended as ticks close (no carry-over)."""
+    """Last passing message per topic and tumbling tick (no carry-over); read with ``read_latest_version``."""
     good = _watermarked(stream, tick_seconds).where(F.col("value").isNotNull() & (F.length("value") > 0))
     last = (good.withColumn("arr", arrival()).groupBy(F.window("timestamp", f"{int(tick_seconds)} seconds"), "topic")
             .agg(F.max_by(F.struct("partition", "offset"), F.col("arr")).alias("s")))
     out = last.select("topic", F.col("window.start").alias("tick_start"), F.col("s.partition").alias("partition"),
                       F.col("s.offset").alias("offset"))
-    return (out.writeStream.outputMode("append").format("parquet").option("path", output)
-            .option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start())
+    return _upsert_windows(out, ["topic", "tick_start"], output, checkpoint, trigger)
 
 
 def start_take_first(stream: DataFrame, output: str, checkpoint: str, n: int = 10,
