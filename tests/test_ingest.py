@@ -23,7 +23,7 @@ BAD = [
 ]
 
 
-def test_reference_speedboat_parses(spark):
+def test_known_speedboat_parses(spark):
     row = ingest.ingest_speedboats(landed_rows(spark, [(GOOD, "Tow Me")])).first()
     assert row["name"] == "Tow Me" and row["x"] > 0.699
     assert (row["x"], row["y"], row["vx"], row["vy"], row["t"]) == (0.7, 0.5, 1.0, 2.0, 0.4)

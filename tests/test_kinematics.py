@@ -1,4 +1,4 @@
-"""Velocity rules on made-up fixes: the reference's sailboat case and edge cases."""
+"""Velocity rules on made-up fixes: a two-boat case and edge cases."""
 
 import math
 
@@ -16,12 +16,12 @@ def fixes(spark, rows):
     return ingest.ingest_sailboats(landed_rows(spark, [(sail(*r), r[0]) for r in rows]))
 
 
-REFERENCE = [("Tow Me", 0.7, 0.5, 0.4), ("Tow Me", 0.8, 0.6, 0.5), ("Tow Me2", 0.9, 0.7, 0.6),
+TWO_BOATS = [("Tow Me", 0.7, 0.5, 0.4), ("Tow Me", 0.8, 0.6, 0.5), ("Tow Me2", 0.9, 0.7, 0.6),
              ("Tow Me", 0.9, 0.7, 0.6)]
 
 
-def test_pairwise_reference_case(spark):
-    rows = kinematics.pairwise_velocity(fixes(spark, REFERENCE)).orderBy("offset").collect()
+def test_pairwise_two_boat_case(spark):
+    rows = kinematics.pairwise_velocity(fixes(spark, TWO_BOATS)).orderBy("offset").collect()
     assert [(r["offset"], r["name"], r["type"]) for r in rows] == [(1, "Tow Me", "Sailboat"), (3, "Tow Me", "Sailboat")]
     assert (rows[0]["x"], rows[0]["y"], rows[0]["t"]) == (0.7, 0.5, 0.4)
     assert (rows[1]["x"], rows[1]["y"], rows[1]["t"]) == (0.8, 0.6, 0.5)
@@ -30,8 +30,8 @@ def test_pairwise_reference_case(spark):
         assert r["orientation"] == pytest.approx(math.pi / 4, abs=1e-6)
 
 
-def test_anchored_reference_case(spark):
-    rows = kinematics.anchored_velocity(fixes(spark, REFERENCE)).orderBy("offset").collect()
+def test_anchored_two_boat_case(spark):
+    rows = kinematics.anchored_velocity(fixes(spark, TWO_BOATS)).orderBy("offset").collect()
     assert [(r["offset"], r["type"], r["x"], r["t"]) for r in rows] == [(1, "sailboat", 0.8, 0.5),
                                                                         (3, "sailboat", 0.9, 0.6)]
     for r in rows:
@@ -67,7 +67,7 @@ def test_anchored_edge_cases(spark):
         assert _same(gx, ex) and _same(gy, ey)
 
 
-def test_speedboat_heading_reference_value(spark):
+def test_speedboat_heading_known_value(spark):
     good = '{"Name":"Tow Me","Position":{"x":0.7,"y":0.5},"Velocity":{"x":1.0,"y":2.0},"Timestamp":0.4}'
     speed = ingest.ingest_speedboats(landed_rows(spark, [(good, "Tow Me")]))
     row = kinematics.speedboat_heading(speed).first()
