@@ -36,6 +36,7 @@ def test_extra_fields_and_white_space_are_accepted(spark):
 
 
 def test_every_malformed_payload_is_rejected_with_a_reason(spark):
+    # The null value and the invalid UTF-8 bytes are made up for the test as well.
     df = landed_rows(spark, [(b, None) for b in BAD] + [(None, None), (b"\xff\xfe", None)])
     assert ingest.ingest_speedboats(df).count() == 0
     bad = ingest.rejected(df, ingest.SPEEDBOAT_FIELDS).collect()
