@@ -211,3 +211,19 @@ def nearest_distance(fleet: DataFrame, first_radius: float = DEFAULT_THRESHOLD,
         return out.withColumn("nearest_name", F.lit(None).cast("string")) \
             .withColumn("distance", F.lit(None).cast("double"))
     return out.join(results, keys, "left")
+
+
+def density_grid(fleet: DataFrame, cell_size: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Reports and distinct boats per grid cell and UTC hour (cells of the collision grid).
+
+    Shows where the collision step's crowded cells are; an aggregate combined
+    map-side, so a busy cell is never gathered in one task before counting.
+    """
+    ok = is_finite(F.col("x")) & is_finite(F.col("y"))
+    hour = time_bucket(F.col("arr.ts"), PRESENCE_SECONDS)
+    cells = fleet.where(ok).select(_cell(F.col("x"), cell_size).alias("cell_x"),
+                                   _cell(F.col("y"), cell_size).alias("cell_y"),
+                                   F.timestamp_micros(hour * F.lit(PRESENCE_SECONDS * 1_000_000)).alias("hour"),
+                                   "name")
+    return cells.groupBy("cell_x", "cell_y", "hour").agg(F.count(F.lit(1)).alias("reports"),
+                                                        F.count_distinct("name").alias("boats"))

@@ -223,6 +223,12 @@ def nearest_distance(spark, folder):
     return proximity.nearest_distance(rows)
 
 
+def fleet_density_grid(spark, folder):
+    """Flagship rows per collision-grid cell (10 units) and UTC hour, with distinct boats."""
+    rows, _ = enriched_fleet(spark, folder)
+    return proximity.density_grid(rows)
+
+
 def colliding_boats_now(spark, folder, threshold: float = proximity.DEFAULT_THRESHOLD):
     return fleet.colliding_boats_now(_flagged(spark, folder, threshold))
 
