@@ -149,7 +149,8 @@ def anchored_velocity(spark, folder):
 
 
 def _union(spark, folder) -> DataFrame:
-    headed = kinematics.speedboat_heading(_speed(spark, folder))
+    # The speedboats are read once here (the merged table is written next), so they are not written first.
+    headed = kinematics.speedboat_heading(ingest.ingest_speedboats(speedboat_reports(spark, folder)))
     sail = kinematics.drop_undefined_velocity(kinematics.pairwise_velocity(_sail(spark, folder)))
     return kinematics.union_fleet(headed, sail)
 
