@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.llm.decontaminate import contamination_report
+from tidewatch.llm.quality_rules import judge_documents
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -21,3 +22,9 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return report.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                          F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                          (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def host_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality counts of every document and whether it is kept, given its own failures and its source's habits."""
+    return judge_documents(_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
