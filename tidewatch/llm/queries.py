@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tidewatch.llm.decontaminate import contamination_report
 from tidewatch.llm.quality_rules import judge_documents
+from tidewatch.llm.resampling import resample
+from tidewatch.llm.toxicity import fit, score
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -28,3 +30,17 @@ def host_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Quality counts of every document and whether it is kept, given its own failures and its source's habits."""
     return judge_documents(_table(spark, folder, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document. A fifth of the documents, chosen by a checksum of the id, is held out from learning."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
+    labels = _table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    return score(docs, fit(docs, labels)).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def quality_resampling(spark: SparkSession, folder: str) -> DataFrame:
+    """Importance of every document for a corpus like the documents labelled as good, and whether it is drawn."""
+    return resample(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
