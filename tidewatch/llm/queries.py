@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tidewatch.llm.decontaminate import contamination_report
 from tidewatch.llm.quality_rules import judge_documents
 from tidewatch.llm.resampling import resample
+from tidewatch.llm.tokens import encode_texts, tokenizer_json
 from tidewatch.llm.toxicity import fit, score
 
 
@@ -44,3 +45,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def quality_resampling(spark: SparkSession, folder: str) -> DataFrame:
     """Importance of every document for a corpus like the documents labelled as good, and whether it is drawn."""
     return resample(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count of every document, with digests of its token ids and of the text they decode to."""
+    rows = encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), tokenizer_json())
+    listed = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return rows.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"),
+                       F.sha2("decoded", 256).alias("decoded_sha256"))
