@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.llm.decontaminate import contamination_report
+from tidewatch.llm.near_duplicates import near_duplicates
 from tidewatch.llm.quality_rules import judge_documents
 from tidewatch.llm.resampling import resample
 from tidewatch.llm.tokens import encode_texts, tokenizer_json
@@ -53,3 +54,8 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     listed = F.array_join(F.col("ids").cast("array<string>"), " ")
     return rows.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"),
                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to, and the one document kept of it."""
+    return near_duplicates(_table(spark, folder, "documents")).drop("text_key")
