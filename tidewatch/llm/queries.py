@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.llm.decontaminate import contamination_report
+from tidewatch.llm.main_text import main_texts
 from tidewatch.llm.near_duplicates import near_duplicates
 from tidewatch.llm.quality_rules import judge_documents
 from tidewatch.llm.resampling import resample
@@ -59,3 +60,9 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to, and the one document kept of it."""
     return near_duplicates(_table(spark, folder, "documents")).drop("text_key")
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every web page, without the site's navigation, notices, adverts and comments."""
+    texts = main_texts(_table(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
