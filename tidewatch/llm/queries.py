@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tidewatch.llm.decontaminate import contamination_report
 from tidewatch.llm.main_text import main_texts
 from tidewatch.llm.near_duplicates import near_duplicates
+from tidewatch.llm.passages import remove_repeated_passages
 from tidewatch.llm.quality_rules import judge_documents
 from tidewatch.llm.resampling import resample
 from tidewatch.llm.tokens import encode_texts, tokenizer_json
@@ -66,3 +67,9 @@ def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article text of every web page, without the site's navigation, notices, adverts and comments."""
     texts = main_texts(_table(spark, folder, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once passages that stand earlier in the corpus are gone."""
+    return remove_repeated_passages(_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
