@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from tidewatch.llm.repeats import merge_spans, repeated_runs, with_row_key
 from tidewatch.llm.words import SPACED, range_hashes, slices, split_words
+from tidewatch.session import materialize
 
 WINDOW = 20
 _GRAM = 3
@@ -51,7 +52,7 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def late_spans(docs: DataFrame) -> DataFrame:
     """Per row of ``with_row_key`` that repeats something: the spans (start, end) of words that stand earlier elsewhere."""
-    runs = repeated_runs(docs, _words, WINDOW, _GRAM, _window_hashes)
+    runs = materialize(repeated_runs(docs, _words, WINDOW, _GRAM, _window_hashes))
     source = F.struct("doc_id", "row", "start")
     paths = runs.groupBy("anchor", "content").agg(F.min(source).alias("source"), F.first("payload").alias("payload"),
                                                   F.first("size").alias("size"), F.first("periodic").alias("periodic"))

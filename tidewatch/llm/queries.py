@@ -14,6 +14,7 @@ from tidewatch.llm.near_duplicates import near_duplicates
 from tidewatch.llm.passages import remove_repeated_passages
 from tidewatch.llm.quality_rules import judge_documents
 from tidewatch.llm.resampling import resample
+from tidewatch.llm.substrings import remove_repeated_substrings
 from tidewatch.llm.tokens import encode_texts, tokenizer_json
 from tidewatch.llm.toxicity import fit, score
 
@@ -73,3 +74,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document once passages that stand earlier in the corpus are gone."""
     return remove_repeated_passages(_table(spark, folder, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once all byte strings that stand in more than one place are gone."""
+    return remove_repeated_substrings(_table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewatch.llm.words import mix, range_hashes, slices
-from tidewatch.session import materialize
 
 #: Hashed units (words or bytes) of a text column, and the offset at which those of each text start.
 Split = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -108,7 +107,7 @@ def repeated_runs(docs: DataFrame, split: Split, window: int, gram: int, payload
     wanted = found.select("anchor", "row").join(again, "anchor").groupBy("row").agg(F.collect_set("anchor").alias("anchors"))
     schema = T.StructType([docs.schema["doc_id"], *T.StructType.fromDDL(
         "row long, anchor long, content long, start long, size long, periodic boolean, payload binary")])
-    return materialize(docs.join(wanted, "row").select("doc_id", "row", "text", "anchors").mapInArrow(candidates, schema))
+    return docs.join(wanted, "row").select("doc_id", "row", "text", "anchors").mapInArrow(candidates, schema)
 
 
 def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
