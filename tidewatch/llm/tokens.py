@@ -1,9 +1,9 @@
 """BPE encoding and decoding with reuse of chunks that documents share.
 
 A text is cut where its content says so: before the white space that follows a word. Each chunk is known by its rolling
-hash and encoded once per Python worker, however many documents hold it. Not every tokenizer allows every cut, so each new
-chunk is also encoded together with the chunk before it. If the two ways disagree, the join is repaired: the texts that
-hold the chunk are encoded whole. The result equals encoding every text whole.
+hash and encoded once per Python worker, however many documents hold it. Not every tokenizer allows every cut, so each
+kind of join is tried: both sides are encoded apart and together. If the two ways disagree, texts with such a join are
+repaired by encoding them whole. The result equals encoding every text whole.
 
 Nulls are encoded like empty texts. A worker keeps at most MAX_CHUNKS encoded chunks.
 """
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,9 @@ from tokenizers import Tokenizer
 
 from tidewatch.llm.words import SPACED, range_hashes, slices, split_words
 
-MAX_CHUNKS = 500_000
+MAX_CHUNKS = 1_000_000
+#: Bytes on either side of a cut that tell kinds of joins apart, and bytes that are encoded to try one.
+EDGE, REACH = 2, 24
 
 
 def tokenizer_json(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
@@ -38,30 +41,25 @@ class ChunkEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.joins: dict[int, bool] = {}
         self._clear()
 
     def _clear(self) -> None:
         self.slots: dict[int, int] = {}
-        self.unsafe: set[int] = set()
         self.ids = np.empty(1 << 16, dtype=np.int32)
-        self.ends = np.zeros(1 << 16, dtype=np.int64)  # slot i holds ids[ends[i]:ends[i + 1]]
+        self.ends = np.zeros(1, dtype=np.int64)  # slot i holds ids[ends[i]:ends[i + 1]]
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _store(self, key: int, ids: list[int]) -> None:
-        slot = self.slots[key] = len(self.slots)
-        start = self.ends[slot]
-        while start + len(ids) > len(self.ids):
+    def _store(self, keys: list[int], ids: list[list[int]]) -> None:
+        ends = self.ends[-1] + np.cumsum(np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)))
+        while len(ids) and ends[-1] > len(self.ids):
             self.ids = np.concatenate((self.ids, np.empty_like(self.ids)))
-        if slot + 2 > len(self.ends):
-            self.ends = np.concatenate((self.ends, np.zeros_like(self.ends)))
-        self.ids[start : start + len(ids)] = ids
-        self.ends[slot + 1] = start + len(ids)
-
-    def _held(self, key: int) -> list[int]:
-        slot = self.slots[key]
-        return self.ids[self.ends[slot] : self.ends[slot + 1]].tolist()
+        if len(ids):
+            self.ids[self.ends[-1] : ends[-1]] = np.fromiter(chain.from_iterable(ids), dtype=np.int32)
+        self.slots.update(zip(keys, range(len(self.slots), len(self.slots) + len(keys))))
+        self.ends = np.concatenate((self.ends, ends))
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All token ids, joined, and the offset at which those of each text start (one more at the end)."""
@@ -75,29 +73,43 @@ class ChunkEncoder:
         keys = distinct.tolist()
         if len(self.slots) + len(keys) > MAX_CHUNKS:
             self._clear()
-        self._learn([(k, i) for k, i in zip(keys, at.tolist()) if k not in self.slots], words.raw, cuts, hashes, set(first.tolist()))
+        new = [(k, i) for k, i in zip(keys, at.tolist()) if k not in self.slots]
+        data, edges = words.raw.tobytes(), cuts.tolist()
+        self._store([k for k, _ in new], self._encode([data[edges[i] : edges[i + 1]].decode() for _, i in new]))
 
         slots = np.fromiter(map(self.slots.__getitem__, keys), dtype=np.int64, count=len(keys))[place]
         begins, sizes = self.ends[slots], self.ends[slots + 1] - self.ends[slots]
         ends = np.concatenate(([0], np.cumsum(sizes)))
         ids = self.ids[np.repeat(begins - ends[:-1], sizes) + np.arange(ends[-1])]
         offsets = ends[first]
-        if self.unsafe and (bad := np.isin(hashes, np.fromiter(self.unsafe, np.uint64))).any():
+        inner = np.setdiff1d(np.arange(len(cuts) - 1), first)  # chunks that follow another of their text
+        bad = inner[~self._safe(words.raw, cuts[inner])]
+        if len(bad):
             parts = np.split(ids, offsets[1:-1])
-            for text in np.unique(np.searchsorted(first, np.flatnonzero(bad), side="right") - 1).tolist():
+            for text in np.unique(np.searchsorted(first, bad, side="right") - 1).tolist():
                 parts[text] = np.array(self._encode([column[text].as_py()])[0], dtype=np.int32)
             ids, offsets = np.concatenate(parts), np.concatenate(([0], np.cumsum([len(p) for p in parts])))
         return ids, offsets
 
-    def _learn(self, new: list[tuple[int, int]], raw: np.ndarray, cuts: np.ndarray, hashes: np.ndarray, first: set[int]) -> None:
-        """Encodes chunks not seen before, alone and behind the chunk that precedes them."""
-        text = lambda i, j: raw[cuts[i] : cuts[j]].tobytes().decode()
-        for (key, _), ids in zip(new, self._encode([text(i, i + 1) for _, i in new])):
-            self._store(key, ids)
-        joined = [(key, i) for key, i in new if i not in first]
-        for (key, i), ids in zip(joined, self._encode([text(i - 1, i + 1) for _, i in joined])):
-            if ids != self._held(int(hashes[i - 1])) + self._held(key):
-                self.unsafe.add(key)
+    def _safe(self, raw: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+        """Whether a text may be cut at each place. Places with the same EDGE bytes around them are tried once."""
+        padded = np.concatenate((np.zeros(EDGE, np.uint8), raw, np.zeros(EDGE, np.uint8))).astype(np.uint64)
+        around = np.zeros(len(cuts), dtype=np.uint64)
+        for i in range(2 * EDGE):
+            around = around << np.uint64(8) | padded[cuts + i]
+        kinds, at, place = np.unique(around, return_index=True, return_inverse=True)
+        new = [(k, c) for k, c in zip(kinds.tolist(), cuts[at].tolist()) if k not in self.joins]
+        if new:
+            sides = [(_whole(raw[max(0, c - REACH) : c]), _whole(raw[c : c + REACH])) for _, c in new]
+            left, right = (self._encode([s[i] for s in sides]) for i in (0, 1))
+            both = self._encode([a + b for a, b in sides])
+            self.joins.update((k, a + b == ab) for (k, _), a, b, ab in zip(new, left, right, both))
+        return np.fromiter(map(self.joins.__getitem__, kinds.tolist()), dtype=bool, count=len(kinds))[place]
+
+
+def _whole(raw: np.ndarray) -> str:
+    """The characters that lie whole within these bytes."""
+    return raw.tobytes().decode(errors="ignore")
 
 
 def encode_texts(docs: DataFrame, definition: str) -> DataFrame:
@@ -109,7 +121,8 @@ def encode_texts(docs: DataFrame, definition: str) -> DataFrame:
         for batch in slices(batches):
             ids, offsets = encoder.encode(batch["text"])
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
-            decoded = encoder.tokenizer.decode_batch(lists.to_pylist(), skip_special_tokens=False)
+            flat, edges = ids.tolist(), offsets.tolist()
+            decoded = encoder.tokenizer.decode_batch([flat[a:b] for a, b in zip(edges, edges[1:])], skip_special_tokens=False)
             others = batch.drop_columns(["text"])
             yield pa.RecordBatch.from_arrays([*others.columns, lists, pa.array(decoded, pa.string())],
                                              names=[*others.schema.names, "ids", "decoded"])
