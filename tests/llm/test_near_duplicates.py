@@ -43,7 +43,8 @@ def edited(rng, words, n):
     return words
 
 
-def test_groups_equal_all_pairs(spark):
+def test_groups_equal_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr("tidewatch.llm.near_duplicates.BLOCK", 7)  # several blocks per bucket
     rng = random.Random(5)
     docs = []
     for family in range(6):

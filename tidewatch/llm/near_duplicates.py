@@ -5,9 +5,9 @@ cost no comparisons. Each class gets a SetSketch: per register the smallest of e
 exponential scale. Classes that agree on all registers of a band share a bucket.
 
 Comparing all pairs of a bucket would grow with its square, so two rounds compare less and still miss no link between
-bucket mates. First, each member meets one member chosen per bucket; verified links are joined into components. Second,
-only members that are still in different components of one bucket meet. Before two full sets are compared, the likelihood
-of both sketches estimates their similarity, and pairs far below the threshold are left out.
+bucket mates. First, each member meets one member chosen per bucket: the likelihood of both sketches estimates their
+similarity, pairs far below the threshold are left out, and the others are confirmed on full sets. Links are joined into
+components. Second, members outside the main component of a bucket are compared with the rest of it, in bounded blocks.
 
 With 24 bands of 5 registers, a pair at the threshold shares no bucket once in a million times.
 
@@ -34,6 +34,8 @@ BANDS, ROWS = 24, 5
 REGISTERS = BANDS * ROWS
 #: Estimates this far below the threshold rule a pair out: over five standard errors of the estimate.
 MARGIN = 0.2
+#: Sets on either side of a block of comparisons, and shingles compared at once.
+BLOCK, _COLUMNS = 1000, 2048
 _BASE, _RATE, _TOP = 1.001, 20.0, (1 << 16) - 1  # scale, rate and largest value of registers
 _random = np.random.RandomState(20)
 _FACTORS = _random.randint(0, 1 << 31, REGISTERS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -125,6 +127,67 @@ def _links(pairs: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
     return materialize(likely.join(full("a"), "a").join(full("b"), "b").mapInArrow(verify, "a binary, b binary"))
 
 
+def _compare(group: pa.Table) -> pa.Table:
+    """Labels (a, b) that a block of members apart from the main component links, directly or through each other.
+
+    Intersections are counted for all pairs at once, as a product of membership matrices.
+    """
+    apart = np.asarray(group["apart"])
+    codes, labels = np.unique(np.array(group["label"].to_pylist(), dtype=object), return_inverse=True)
+    sets = [np.frombuffer(x, np.uint64) for x in group["items"].to_pylist()]
+    sizes = np.fromiter(map(len, sets), np.int64)
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    vocabulary, item = np.unique(np.concatenate(sets), return_inverse=True)
+    shared = (np.bincount(item[apart[owner]], minlength=len(vocabulary)) > 0) & (np.bincount(item[~apart[owner]], minlength=len(vocabulary)) > 0)
+    column = np.cumsum(shared) - 1
+    used = shared[item]
+    order = np.argsort(column[item[used]], kind="stable")
+    row, column = owner[used][order], column[item[used]][order]
+    both = np.zeros((apart.sum(), (~apart).sum()), dtype=np.float32)
+    for first in range(0, int(shared.sum()), _COLUMNS):
+        a, b = np.searchsorted(column, (first, first + _COLUMNS))
+        member = np.zeros((len(sets), _COLUMNS), dtype=np.float32)
+        member[row[a:b], column[a:b] - first] = 1
+        both += member[apart] @ member[~apart].T
+    union = sizes[apart][:, None] + sizes[~apart][None, :] - both
+    one, other = np.nonzero((100 * both >= PERCENT * union) & (labels[apart][:, None] != labels[~apart][None, :]))
+    pairs = np.unique(np.stack([labels[apart][one], labels[~apart][other]], axis=1), axis=0)
+    root = list(range(len(codes)))
+
+    def find(i: int) -> int:
+        while root[i] != i:
+            root[i] = i = root[root[i]]
+        return i
+
+    kept = []
+    for a, b in pairs.tolist():
+        if (x := find(a)) != (y := find(b)):
+            root[x] = y
+            kept.append((codes[a], codes[b]))
+    return pa.table([pa.array([p[i] for p in kept], pa.binary()) for i in (0, 1)], names=["a", "b"])
+
+
+def _late_links(named: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between bucket mates (bucket, key, label) that still carry different labels.
+
+    Members outside their bucket's main component are compared with all members of the bucket, in blocks of at most about
+    BLOCK by BLOCK sets, so no task grows with a bucket. Only links that join components leave a task.
+    """
+    main = named.groupBy("bucket", "label").count().groupBy("bucket").agg(
+        F.max_by("label", F.struct("count", "label")).alias("main"), F.count("*").alias("labels"),
+        F.sum("count").alias("size"), F.max("count").alias("largest")).where("labels > 1")
+    split = named.join(main, "bucket").withColumn("rows", F.ceil((F.col("size") - F.col("largest")) / BLOCK)) \
+        .withColumn("columns", F.ceil(F.col("size") / BLOCK))
+    own = lambda n: F.pmod(F.xxhash64("key"), F.col(n)).alias("own")
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1)).alias("every")
+    apart = split.where("label != main").select("bucket", "key", "label", F.lit(True).alias("apart"), own("rows"), every("columns")) \
+        .withColumnsRenamed({"own": "i", "every": "j"})
+    mates = split.select("bucket", "key", "label", F.lit(False).alias("apart"), own("columns"), every("rows")) \
+        .withColumnsRenamed({"own": "j", "every": "i"})
+    blocks = apart.unionByName(mates).join(sets, "key").select("bucket", "i", "j", "apart", "label", "items")
+    return materialize(blocks.groupBy("bucket", "i", "j").applyInArrow(_compare, "a binary, b binary"))
+
+
 def _text_key() -> Column:
     return F.unhex(F.md5("text")).alias("text_key")
 
@@ -163,12 +226,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = _links(members.where("key != chosen").select(*pair).distinct(), live, sets)
     labels = components(links)
     named = members.join(labels, members.key == labels.node, "left").select("bucket", "key", F.coalesce("label", "key").alias("label"))
-    main = named.groupBy("bucket", "label").count().groupBy("bucket").agg(F.max_by("label", F.struct("count", "label")).alias("main"), F.count("*").alias("n"))
-    split = named.join(main.where("n > 1"), "bucket")
-    apart = split.where("label != main").select("bucket", F.col("key").alias("a"), F.col("label").alias("la")) \
-        .join(split.select("bucket", F.col("key").alias("b"), F.col("label").alias("lb"), "main"), "bucket") \
-        .where("la != lb and (lb = main or a < b)").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    labels = components(links.unionByName(_links(apart, live, sets)))
+    labels = components(links.unionByName(_late_links(named, sets)))
 
     first = narrow.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("first")) \
         .join(labels.withColumnRenamed("node", "key"), "key", "left").withColumn("label", F.coalesce("label", "key"))
