@@ -2,6 +2,9 @@
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from tidewatch.plans import jobs
 
 UTC = dt.timezone.utc
@@ -17,12 +20,20 @@ def test_upsert_equals_snapshot(spark, data_dir, tmp_path):
 
 
 def test_upsert_ignores_order_and_repeats_of_batches(spark, data_dir, tmp_path):
-    from tidewatch.operators import fleet, ingest
-    boats = ingest.ingest_boats(jobs.boat_feed(spark, data_dir))
-    days = sorted(r[0] for r in boats.selectExpr("to_date(ts)").distinct().collect())
-    shuffled = list(reversed(days)) + days[:2]
-    out = fleet.fleet_state_upsert(boats, str(tmp_path), days=shuffled)
-    assert rows(out) == rows(fleet.fleet_snapshot(boats))
+    from tidewatch.operators import fleet
+    feed = jobs.boat_feed(spark, data_dir)
+    days = sorted(r[0] for r in feed.selectExpr("to_date(timestamp)").distinct().collect())
+    half = len(days) // 2
+    fleet.fleet_state_upsert(feed, str(tmp_path), days=days[half:])  # a later call goes on from the kept table
+    out = fleet.fleet_state_upsert(feed, str(tmp_path), days=days[:half] + days[:1])
+    assert rows(out) == rows(jobs.fleet_snapshot(spark, data_dir))
+    assert len(list(tmp_path.glob("version=*"))) == 2
+
+
+def test_damaged_state_is_an_error(spark, data_dir, tmp_path):
+    (tmp_path / "version=3").mkdir()
+    with pytest.raises(AnalysisException):
+        jobs.fleet_state_upsert(spark, data_dir, str(tmp_path))
 
 
 def test_as_of_after_the_end_equals_snapshot(spark, data_dir):

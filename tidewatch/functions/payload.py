@@ -3,10 +3,9 @@
 Spark's variant parser is strict about quoting, NaN and leading zeros, but it
 stops at the end of the first value and ignores what follows. To require that
 a text holds exactly one JSON value, the text is parsed inside a two-element
-array whose second element is a fixed marker number; the text is one value
-exactly when the parse yields two elements and the second is the marker.
-Texts that themselves contain the marker digits are checked against a second
-marker.
+array whose second element is a marker number; the text is one value
+exactly when the parse yields two elements and the second is the marker. The
+marker is made from a hash of the text, so no text can hold its own.
 """
 
 from __future__ import annotations
@@ -14,10 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Marker numbers appended after the payload, and the digit runs that identify them.
-MARKERS = ("-0.4242424242424242424242", "-0.1313131313131313131313")
-MARKER_DIGITS = ("4242424242424242424242", "1313131313131313131313")
-
 NUMBER_SCHEMA = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\(\d+,\d+\))$"
 
 
@@ -27,11 +22,9 @@ def payload_text(value: Column) -> Column:
 
 
 def _marker(text: Column) -> Column:
-    """The marker to append: the first unless the text holds its digits; null if it holds both."""
-    has_first = F.contains(text, F.lit(MARKER_DIGITS[0]))
-    has_second = F.contains(text, F.lit(MARKER_DIGITS[1]))
-    return (F.when(has_first & has_second, F.lit(None).cast("string"))
-            .when(has_first, F.lit(MARKERS[1])).otherwise(F.lit(MARKERS[0])))
+    """The number to append: a negative fraction whose digits are the text's hash."""
+    digits = F.lpad(F.pmod(F.xxhash64(text), F.lit(10**18)).cast("string"), 18, "0")
+    return F.concat(F.lit("-0.4"), digits, F.lit("2"))
 
 
 def _wrapped(text: Column, marker: Column) -> Column:

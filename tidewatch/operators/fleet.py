@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewatch.operators.ingest import ingest_boats
 from tidewatch.operators.kinematics import with_arrival
 from tidewatch.operators.sequence import DEFAULT_BUCKET_SECONDS, last_per_key, next_row, time_bucket
+from tidewatch.streaming import state
 
 SNAPSHOT_COLUMNS = ["name", "type", "x", "y", "vx", "vy", "orientation", "t", "colliding",
                     "topic", "partition", "offset"]
@@ -39,11 +40,6 @@ def fleet_snapshot(boats: DataFrame) -> DataFrame:
     return latest_per_name(boats).select(*SNAPSHOT_COLUMNS)
 
 
-def fleet_as_of(boats: DataFrame, instant: dt.datetime) -> DataFrame:
-    """The fleet as it stood at ``instant``: latest record received at or before it."""
-    return fleet_snapshot(boats.where(F.col("ts") <= F.lit(instant)))
-
-
 def fleet_history_intervals(boats: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Every record with the broker-time interval during which it was the boat's latest."""
     rows = with_arrival(boats)
@@ -58,29 +54,26 @@ def _merge(state: DataFrame, incoming: DataFrame) -> DataFrame:
     return last_per_key(both, ["name"], "arr")
 
 
-def fleet_state_upsert(boats: DataFrame, state_path: str, days: list | None = None) -> DataFrame:
-    """Keep a name-keyed fleet table up to date by applying daily batches as upserts.
+def fleet_state_upsert(feed: DataFrame, state_path: str, days: list | None = None) -> DataFrame:
+    """Keep a name-keyed fleet table up to date by applying daily batches of the boat feed as upserts.
 
-    The state table lives under ``state_path`` as one folder per applied
-    batch; each version is the previous one merged with the batch's latest
-    record per name (the later arrival wins). The first batch creates it.
+    The table lives under ``state_path`` and outlasts the call: a later call continues from its newest version. A record
+    replaces the stored one only if it arrived later, so days may come in any order, or twice. Each day's messages are
+    selected by broker time before they are decoded.
     """
-    spark = boats.sparkSession
-    rows = with_arrival(boats).withColumn("_day", F.to_date(F.col("ts")))
+    spark = feed.sparkSession
+    day_of = F.floor(F.unix_seconds("timestamp") / 86400)
     if days is None:
-        days = sorted(r["_day"] for r in rows.select("_day").distinct().collect())
-    run = f"{state_path.rstrip('/')}/upsert-{uuid.uuid4().hex}"
-    cols = [*SNAPSHOT_COLUMNS, "arr"]
-    current = None
-    for n, day in enumerate(days):
-        batch = last_per_key(rows.where(F.col("_day") == F.lit(day)).drop("_day"), ["name"], "arr").select(*cols)
-        merged = batch if current is None else _merge(current, batch)
-        path = f"{run}/v{n:05d}"
-        merged.write.mode("overwrite").parquet(path)
-        current = spark.read.parquet(path)
-    if current is None:
-        return fleet_snapshot(boats)
-    return current.select(*SNAPSHOT_COLUMNS)
+        days = sorted(r[0] for r in feed.select(F.date_add(F.lit("1970-01-01").cast("date"), day_of.cast("int"))).distinct().collect())
+    for day in days:
+        start = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
+        messages = feed.where((F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(start + dt.timedelta(days=1))))
+        batch = last_per_key(with_arrival(ingest_boats(messages)), ["name"], "arr").select(*SNAPSHOT_COLUMNS, "arr")
+        current = state.read_before(spark, state_path, 1 << 62)
+        version = (state.versions(spark, state_path) or [-1])[-1] + 1
+        state.write_version(batch if current is None else _merge(current, batch), state_path, version)
+    current = state.read_before(spark, state_path, 1 << 62)
+    return fleet_snapshot(ingest_boats(feed)) if current is None else current.select(*SNAPSHOT_COLUMNS)
 
 
 def classify_status(boats: DataFrame) -> DataFrame:

@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions.vector import distance, is_finite
+from tidewatch.operators.proximity import grid_cell
 from tidewatch.session import checkpoint_dir
 
 _NEIGHBOURS = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
 
 
 def _cells(df: DataFrame, size: float) -> DataFrame:
-    return df.withColumn("cx", F.floor(F.col("x") / F.lit(size)).cast("long")) \
-        .withColumn("cy", F.floor(F.col("y") / F.lit(size)).cast("long"))
+    return df.withColumn("cx", grid_cell(F.col("x"), size)).withColumn("cy", grid_cell(F.col("y"), size))
 
 
 def close_pairs(points: DataFrame, threshold: float, extra_keys: Sequence[str] = ()) -> DataFrame:
@@ -53,7 +53,7 @@ def projected_pairs(state: DataFrame, horizons: Sequence[float], threshold: floa
     return close_pairs(projected, threshold, ["horizon"]).select("horizon", "name_a", "name_b", "distance")
 
 
-def proximity_groups(state: DataFrame, threshold: float, max_rounds: int = 10_000) -> DataFrame:
+def proximity_groups(state: DataFrame, threshold: float) -> DataFrame:
     """Connected groups (two or more boats) linked by distance below ``threshold``.
 
     Labels start as each boat's own name and repeatedly take the smallest
@@ -67,7 +67,7 @@ def proximity_groups(state: DataFrame, threshold: float, max_rounds: int = 10_00
     edges = links.select(F.col("name_a").alias("src"), F.col("name_b").alias("dst")).unionByName(
         links.select(F.col("name_b").alias("src"), F.col("name_a").alias("dst"))).checkpoint()
     labels = edges.select(F.col("src").alias("name")).distinct().withColumn("label", F.col("name")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offers = edges.join(labels.withColumnRenamed("name", "dst"), "dst") \
             .groupBy("src").agg(F.min("label").alias("offer"))
         nxt = labels.join(offers.withColumnRenamed("src", "name"), "name", "left") \

@@ -20,7 +20,7 @@ from tidewatch.operators.sequence import carry, running_max, time_bucket
 from tidewatch.schemas import MESSAGE_KEY
 from tidewatch.sources.landed import arrival, distinct_messages
 
-NUMBER_PATTERN = r"^[0-9]+(\.[0-9]*)?$"
+NUMBER_PATTERN = r"\A[0-9]+(\.[0-9]*)?\z"
 HOUR = 3600
 
 
@@ -29,7 +29,7 @@ def payload_kind(value: Column) -> Column:
 
     Not valid UTF-8 is binary. Otherwise (a null value is the empty text):
     json when the text starts with '{' or '[' and is exactly one JSON value;
-    number when it matches ``^[0-9]+(\\.[0-9]*)?$``; anything else is text.
+    number when digits with an optional fraction make up all of it; anything else is text.
     """
     text = F.coalesce(payload_text(value), F.lit(""))
     starts = F.substring(text, 1, 1).isin("{", "[")
@@ -69,7 +69,7 @@ def byte_array_json(value: Column) -> Column:
 def json_string(text: Column) -> Column:
     """A text as a JSON string literal."""
     arr = F.to_json(F.array(text))
-    return F.regexp_extract(arr, r"^\[(.*)\]$", 1)
+    return F.substring(arr, F.lit(2), F.length(arr) - 2)
 
 
 def with_line(df: DataFrame, out: str, text_fallback: Callable[[Column], Column]) -> DataFrame:
@@ -140,24 +140,25 @@ def default_filter(value: Column) -> Column:
 def take_first(messages: DataFrame, n: int = 10, passes: Callable[[Column], Column] = default_filter) -> DataFrame:
     """The first ``n`` distinct messages that pass, in arrival order, ranked from 1.
 
-    ``orderBy().limit()`` runs as a per-partition top-n followed by a merge of
-    at most ``n`` rows per partition.
+    Only keys and times are shuffled; payloads are fetched for the ``n`` rows chosen.
     """
     if n <= 0:
         raise ValueError("n must be positive")
-    d = distinct_messages(messages).where(passes(F.col("value")))
-    top = d.withColumn("arr", arrival()).orderBy("arr").limit(n) \
-        .select("arr", "topic", "partition", "offset", "value")
-    rank = F.row_number().over(Window.orderBy("arr"))
-    return top.select(rank.cast("int").alias("rank"), "topic", "partition", "offset", "value")
+    order = [F.col(c) for c in ("timestamp", *MESSAGE_KEY)]
+    flagged = messages.select(*MESSAGE_KEY, "timestamp", passes(F.col("value")).alias("_passes"))
+    first = distinct_messages(flagged).where("_passes").orderBy(*order).limit(n)
+    ranked = first.select(*MESSAGE_KEY, F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"))
+    chosen = messages.select(*MESSAGE_KEY, "value").join(F.broadcast(ranked), MESSAGE_KEY)  # at most n rows
+    return distinct_messages(chosen).select("rank", "topic", "partition", "offset", "value")
 
 
 def sample_latest(messages: DataFrame, tick_seconds: int = HOUR) -> DataFrame:
     """Per topic and UTC-aligned tick, the last passing message, carried over idle ticks."""
-    d = distinct_messages(messages).withColumn("arr", arrival())
+    flagged = messages.select(*MESSAGE_KEY, "timestamp", (F.length("value") > 0).alias("_passes"))
+    d = distinct_messages(flagged).withColumn("arr", arrival())
     d = d.withColumn("tick", time_bucket(F.col("timestamp"), tick_seconds))
     span = d.groupBy("topic").agg(F.min("tick").alias("k0"), F.max("tick").alias("k1"))
-    good = d.where(F.col("value").isNotNull() & (F.length("value") > 0))
+    good = d.where("_passes")
     last = good.groupBy("topic", "tick").agg(
         F.max_by(F.struct("partition", "offset"), F.col("arr")).alias("sample"))
     ticks = span.select("topic", F.explode(F.sequence("k0", "k1")).alias("tick"))
@@ -192,23 +193,31 @@ def result_text(v: Column, schema: Column) -> Column:
 
 
 def _parsed_messages(messages: DataFrame) -> DataFrame:
-    """Messages with ``_m``: the parsed payload when it is JSON (kind 'json'), else null."""
+    """Messages with ``_m``, the payload as a JSON value: parsed JSON, a number, or a text; null for other bytes."""
     staged = with_payload(messages.select(*MESSAGE_KEY, "timestamp", "value"))
-    return staged.withColumn("_m", F.when(F.col("kind") == "json", F.col("_v"))).drop("_v", "_text")
+    text = F.coalesce("_text", F.lit(""))
+    plain = F.when(F.col("kind") == "number", text.try_cast("double").cast("string")).when(F.col("kind") == "text", json_string(text))
+    return staged.withColumn("_m", F.when(F.col("kind") == "json", F.col("_v")).otherwise(F.try_parse_json(plain))).drop("_v", "_text")
 
 
 def filter_map(messages: DataFrame, expression: Callable[[Column], Column] = default_expression) -> DataFrame:
     """Replace each message by a user expression over its parsed payload; drop falsy results.
 
-    ``expression`` maps the parsed payload (a variant column, null when the
-    payload is not JSON) to a variant column. Results are derived per row,
-    then copies collapse, then falsy results are dropped.
+    ``expression`` maps the payload (a variant column: JSON, number or text; null for other bytes) to a variant column.
     """
-    r = _parsed_messages(messages).select(*MESSAGE_KEY, expression(F.col("_m")).alias("_r"))
+    return filter_results(messages, expression).select(*MESSAGE_KEY, "result")
+
+
+def filter_results(messages: DataFrame, expression: Callable[[Column], Column]) -> DataFrame:
+    """Each distinct message with a result that isn't falsy: its time, ``result`` as text and ``element`` as JSON.
+
+    Results are derived per row, then copies collapse, then falsy results are dropped.
+    """
+    r = _parsed_messages(messages).select(*MESSAGE_KEY, "timestamp", expression(F.col("_m")).alias("_r"))
     r = r.withColumn("_rs", F.schema_of_variant("_r"))
-    r = r.select(*MESSAGE_KEY, truthy(F.col("_r"), F.col("_rs")).alias("_keep"),
-                 result_text(F.col("_r"), F.col("_rs")).alias("result"))
-    return distinct_messages(r).where("_keep").select(*MESSAGE_KEY, "result")
+    r = r.select(*MESSAGE_KEY, "timestamp", truthy(F.col("_r"), F.col("_rs")).alias("_keep"),
+                 result_text(F.col("_r"), F.col("_rs")).alias("result"), F.to_json("_r").alias("element"))
+    return distinct_messages(r).where("_keep").drop("_keep")
 
 
 def stateful_filter_map(messages: DataFrame, field_name: str = "level", bucket_seconds: int = HOUR) -> DataFrame:
@@ -223,10 +232,34 @@ def stateful_filter_map(messages: DataFrame, field_name: str = "level", bucket_s
     staged = staged.withColumn("_ls", F.schema_of_variant("_lv"))
     staged = staged.select(*MESSAGE_KEY, "timestamp",
                            F.when(F.col("_ls").rlike(NUMBER_SCHEMA), as_double(F.col("_lv"))).alias("level"))
-    rows = distinct_messages(staged).withColumn("arr", arrival())
+    rows = distinct_messages(staged).where("level is not null").withColumn("arr", arrival())
     rows = running_max(rows, ["topic"], "arr", F.col("level"), time_bucket(F.col("timestamp"), bucket_seconds), "g")
-    kept = rows.where(F.col("level").isNotNull() & (F.col("g").isNull() | (F.col("level") > F.col("g"))))
-    return kept.select(*MESSAGE_KEY, "level")
+    return rows.where(F.col("g").isNull() | (F.col("level") > F.col("g"))).select(*MESSAGE_KEY, "level")
+
+
+def number_reading(kind: Column, text: Column) -> Column:
+    """Default state of a user program: the value of a number payload."""
+    return F.when(kind == "number", text.try_cast("double"))
+
+
+def text_line(kind: Column, text: Column) -> Column:
+    """Default result of a user program: a text payload, unchanged."""
+    return F.when((kind == "text") & (text != ""), text)
+
+
+def filter_with_state(messages: DataFrame, remember: Callable[[Column, Column], Column] = number_reading,
+                      result: Callable[[Column, Column], Column] = text_line, bucket_seconds: int = HOUR) -> DataFrame:
+    """A user program with a running state per topic: ``line``, its result, and ``reading``, the state at that message.
+
+    Both functions see the payload's kind and text. The state is the latest value of ``remember`` that isn't null among
+    the topic's earlier messages; messages whose ``result`` is null give no row.
+    """
+    staged = with_payload(messages.select(*MESSAGE_KEY, "timestamp", "value"))
+    seen = staged.select(*MESSAGE_KEY, "timestamp", result(F.col("kind"), F.col("_text")).alias("line"),
+                         remember(F.col("kind"), F.col("_text")).alias("_state"))
+    rows = distinct_messages(seen).where("line is not null or _state is not null").withColumn("arr", arrival())
+    rows = carry(rows, ["topic"], "arr", F.col("_state"), time_bucket(F.col("timestamp"), bucket_seconds), "reading")
+    return rows.where("line is not null").select(*MESSAGE_KEY, "line", "reading")
 
 
 # ---------------------------------------------------------------- stacks and archives
@@ -305,9 +338,9 @@ _ENVELOPE_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd
 
 
 def _envelope_head(df: DataFrame) -> Column:
-    headers = F.when(F.col("headers").isNotNull(), F.transform(
+    headers = F.when(F.size("headers") > 0, F.transform(
         "headers", lambda h: F.struct(h["key"].alias("key"),
-                                      F.make_valid_utf8(h["value"]).alias("value"))))
+                                      F.coalesce(F.make_valid_utf8(h["value"]), F.lit("")).alias("value"))))
     head = F.struct(
         F.coalesce(F.make_valid_utf8("key"), F.lit("")).alias("key"),
         headers.alias("headers"),
@@ -318,22 +351,27 @@ def _envelope_head(df: DataFrame) -> Column:
     return F.substring(text, F.lit(1), F.length(text) - 1)
 
 
-def export_envelopes(messages: DataFrame, binary: bool = False) -> DataFrame:
+def export_envelopes(messages: DataFrame, mode: str = "json") -> DataFrame:
     """Each distinct message as a JSON envelope with its metadata.
 
     Fields in order: key, headers, partition {topic, partition, offset,
-    error}, timestamp (RFC 3339, UTC), timestampType, value. By default the
-    payload text is spliced in as it is (mode 'json'; a non-JSON payload makes
-    the envelope invalid JSON); with ``binary`` it is a base64 JSON string.
+    error}, timestamp (RFC 3339, UTC), timestampType, value. With mode 'json'
+    the payload text is spliced in as it is (a non-JSON payload makes the
+    envelope invalid JSON); with 'text' it is a JSON string, with 'binary' a
+    base64 JSON string.
     """
+    if mode not in ("json", "text", "binary"):
+        raise ValueError(f"mode must be 'json', 'text' or 'binary', not {mode!r}")
     d = distinct_messages(messages)
-    if binary:
+    if mode == "text":
+        value = json_string(F.coalesce(F.make_valid_utf8("value"), F.lit("")))
+    elif mode == "binary":
         b64 = F.regexp_replace(F.coalesce(F.base64("value"), F.lit("")), r"[\r\n]", "")
         value = F.concat(F.lit('"'), b64, F.lit('"'))
     else:
         value = F.coalesce(F.make_valid_utf8("value"), F.lit(""))
     env = F.concat(_envelope_head(d), F.lit(',"value":'), value, F.lit("}"))
-    return d.select(*MESSAGE_KEY, env.alias("envelope"))
+    return d.select(*MESSAGE_KEY, env.alias("envelope"), "timestamp")
 
 
 # ---------------------------------------------------------------- landing checks

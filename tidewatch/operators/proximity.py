@@ -33,8 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewatch.functions.vector import distance, is_finite
-from tidewatch.operators import sequence
-from tidewatch.operators.sequence import DEFAULT_BUCKET_SECONDS, carry, largest_group, next_row, time_bucket
+from tidewatch.operators.sequence import DEFAULT_BUCKET_SECONDS, carry, next_row, time_bucket
 from tidewatch.session import materialize
 
 DEFAULT_THRESHOLD = 10.0
@@ -43,7 +42,7 @@ _CELL_LIMIT = 1 << 50
 _NEIGHBOURS = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
 
 
-def _cell(c, size: float):
+def grid_cell(c, size: float):
     raw = F.floor(c / F.lit(float(size)))
     return F.least(F.greatest(raw, F.lit(-_CELL_LIMIT)), F.lit(_CELL_LIMIT)).cast("long")
 
@@ -88,7 +87,7 @@ def matches(fleet: DataFrame, radius: float = DEFAULT_THRESHOLD, span: tuple | N
     ok = is_finite(F.col("x")) & is_finite(F.col("y"))
     rows = fleet.where(ok).select(
         "topic", "partition", "offset", "name", "x", "y", "arr", "nxt", probe_flag.alias("_probe"),
-        _cell(F.col("x"), radius).alias("cx"), _cell(F.col("y"), radius).alias("cy"))
+        grid_cell(F.col("x"), radius).alias("cx"), grid_cell(F.col("y"), radius).alias("cy"))
 
     shifts = F.explode(F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
                                  for dx, dy in _NEIGHBOURS])).alias("d")
@@ -121,11 +120,8 @@ def matches(fleet: DataFrame, radius: float = DEFAULT_THRESHOLD, span: tuple | N
                            F.lit(None).cast(mark_type).alias("mark")) \
         .unionByName(marks.select("gx", "gy", "other", F.col("arr").alias("o"),
                                   F.lit(None).cast(probe_type).alias("probe"), "mark"))
-    # A (cell, other boat) group holds at most nine marks per row of that boat in the cell,
-    # plus the probes paired with it; sized from the rows, which are already materialised.
-    per_cell = largest_group(rows, ["cx", "cy", "name"])
     found = carry(events, ["gx", "gy", "other"], "o", F.col("mark"),
-                  time_bucket(F.col("o.ts"), bucket_seconds), "found", split=per_cell * 9 > sequence.SPLIT_ROWS // 2)
+                  time_bucket(F.col("o.ts"), bucket_seconds), "found")
     live = found.where(F.col("probe").isNotNull() & F.col("found").isNotNull()
                        & (F.col("found.end").isNull() | (F.col("o") < F.col("found.end"))))
     d = distance(F.col("probe.ax"), F.col("probe.ay"), F.col("found.bx"), F.col("found.by"))
@@ -221,8 +217,8 @@ def density_grid(fleet: DataFrame, cell_size: float = DEFAULT_THRESHOLD) -> Data
     """
     ok = is_finite(F.col("x")) & is_finite(F.col("y"))
     hour = time_bucket(F.col("arr.ts"), PRESENCE_SECONDS)
-    cells = fleet.where(ok).select(_cell(F.col("x"), cell_size).alias("cell_x"),
-                                   _cell(F.col("y"), cell_size).alias("cell_y"),
+    cells = fleet.where(ok).select(grid_cell(F.col("x"), cell_size).alias("cell_x"),
+                                   grid_cell(F.col("y"), cell_size).alias("cell_y"),
                                    F.timestamp_micros(hour * F.lit(PRESENCE_SECONDS * 1_000_000)).alias("hour"),
                                    "name")
     return cells.groupBy("cell_x", "cell_y", "hour").agg(F.count(F.lit(1)).alias("reports"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from tidewatch.operators import export, fleet, ingest, kinematics, monitor, names, proximity
 from tidewatch.operators.ingest import BOAT_FIELDS, SAILBOAT_FIELDS, SPEEDBOAT_FIELDS
 from tidewatch.schemas import BOAT_TOPIC, DETECTION_TOPIC, ENRICHED_COLUMNS
-from tidewatch.session import materialize
+from tidewatch.session import checkpoint_dir, materialize
 from tidewatch.sources import landed
 
 log = logging.getLogger("tidewatch")
@@ -267,7 +268,8 @@ def fleet_snapshot(spark, folder):
 
 
 def fleet_as_of(spark, folder, instant: dt.datetime = AS_OF_DEFAULT):
-    return fleet.fleet_as_of(_boats(spark, folder), instant).select(
+    known = boat_feed(spark, folder).where(F.col("timestamp") <= F.lit(instant))  # before decoding, so the scan can skip
+    return fleet.fleet_snapshot(ingest.ingest_boats(known)).select(
         "name", "type", "x", "y", "t", "colliding", "topic", "partition", "offset")
 
 
@@ -276,8 +278,9 @@ def fleet_history_intervals(spark, folder):
 
 
 def fleet_state_upsert(spark, folder, state_path: str | None = None):
-    from tidewatch.session import checkpoint_dir
-    return fleet.fleet_state_upsert(_boats(spark, folder), state_path or checkpoint_dir(spark))
+    """The fleet table after upserting every day of the feed; without a path it starts a new table."""
+    path = state_path or f"{checkpoint_dir(spark)}/fleet-{uuid.uuid4()}"
+    return fleet.fleet_state_upsert(boat_feed(spark, folder), path)
 
 
 def classify_status(spark, folder):
@@ -324,10 +327,10 @@ def run_service(spark, folder, which: str, output_path: str, quarantine_path: st
         "sailboat": (sailboat_reports, SAILBOAT_FIELDS, sailboat_service),
         "detector": (boat_feed, BOAT_FIELDS, None),
     }[which]
-    bad = ingest.rejected(raw(spark, folder), fields)
+    bad = materialize(ingest.rejected(raw(spark, folder), fields))
+    log.warning("%s service: %d messages rejected", which, bad.count())
     if quarantine_path:
         bad.write.mode("errorifexists").parquet(quarantine_path)
-        log.warning("%s service: rejected messages written to %s", which, quarantine_path)
     if which == "detector":
         out = export.as_messages(export.detection_records(collision_detector_service(spark, folder)),
                                  DETECTION_TOPIC)
@@ -430,16 +433,27 @@ def run_archive_feed(spark, folder, output_path: str, max_lines: int = 100_000):
 
 
 def export_envelopes(spark, folder):
-    return monitor.export_envelopes(topic_traffic(spark, folder))
+    return monitor.export_envelopes(topic_traffic(spark, folder)).drop("timestamp")
 
 
 def export_envelopes_binary(spark, folder):
-    return monitor.export_envelopes(topic_traffic(spark, folder), binary=True)
+    return monitor.export_envelopes(topic_traffic(spark, folder), "binary").drop("timestamp")
 
 
 def topic_bridge_relay(spark, folder, topics: Sequence[str] = RELAY_TOPICS_DEFAULT):
+    """Envelopes of the chosen topics, in arrival order."""
     chosen = landed.subscribe(topic_traffic(spark, folder), topics, "earliest")
-    return monitor.export_envelopes(chosen)
+    return monitor.export_envelopes(chosen).orderBy("timestamp", "topic", "partition", "offset").drop("timestamp")
+
+
+def run_topic_bridge_relay(spark, folder, output_path: str, topics: Sequence[str] = RELAY_TOPICS_DEFAULT):
+    """Write the envelopes as text, one per line; files and lines follow arrival order."""
+    topic_bridge_relay(spark, folder, topics).select("envelope").write.mode("errorifexists").text(output_path)
+
+
+def log_lines_with_reading(spark, folder):
+    """Text lines of every topic with the latest number that the topic had sent before."""
+    return monitor.filter_with_state(topic_traffic(spark, folder))
 
 
 def topic_inspector_session(spark, folder, topics: Sequence[str] | None = None, n: int = 10):

@@ -15,21 +15,9 @@ from pyspark.sql import functions as F
 from tidewatch.schemas import MESSAGE, MESSAGE_KEY
 
 
-def read_landed(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
-    """Read a landed topic table with the fixed broker schema (no inference).
-
-    Decoding JSON is CPU-bound; when the files give fewer scan splits than
-    ``min_partitions`` (default: the cluster's default parallelism), the rows
-    are spread round-robin first. Large inputs already have enough splits and
-    are left as scanned.
-    """
-    df = spark.read.schema(MESSAGE).parquet(path)
-    try:
-        floor = min_partitions or spark.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as it is
-        return df
-    return df.repartition(floor) if splits < floor else df
+def read_landed(spark: SparkSession, path: str) -> DataFrame:
+    """Read a landed topic table with the fixed broker schema (no inference)."""
+    return spark.read.schema(MESSAGE).parquet(path)
 
 
 def read_landed_stream(spark: SparkSession, path: str, files_per_batch: int | None = 1) -> DataFrame:
