@@ -1,6 +1,7 @@
 """Collision rule: edge cases, a sequential model on random fleets, and the landed tables."""
 
 import datetime as dt
+import math
 import random
 
 from pyspark.sql import functions as F
@@ -92,3 +93,15 @@ def test_pairs_and_nearest_match_brute_force_on_landed_tables(spark, data_dir):
     found = {((r.topic, r.partition, r.offset), r.other_name, (r.other_topic, r.other_partition, r.other_offset))
              for r in jobs.collision_pairs(spark, data_dir).collect()}
     assert found == pairs
+
+
+def test_nearest_distance_with_one_stray_boat(spark):
+    rng = random.Random(3)
+    rows = [(f"b{rng.randrange(5)}", rng.uniform(0, 300), rng.uniform(0, 300)) for _ in range(40)] + [("far", 1e300, 0.0), ("b0", 5.0, 5.0)]
+    got = {r["offset"]: r["distance"] for r in proximity.nearest_distance(fleet_frame(spark, rows)).collect()}
+    last = {}
+    for i, (name, x, y) in enumerate(rows):
+        near = [math.hypot(x - a, y - b) for other, (a, b) in last.items() if other != name]
+        if name != "far":
+            assert got[i] == (pytest.approx(min(near)) if near else None)
+        last[name] = (x, y)

@@ -27,6 +27,7 @@ of reports in one cell meet each probe once, through the as-of step.
 from __future__ import annotations
 
 import math
+import sys
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -148,10 +149,11 @@ def flag_collisions(fleet: DataFrame, threshold: float = DEFAULT_THRESHOLD, span
                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS, probe_col: str | None = None) -> DataFrame:
     """The fleet rows with ``colliding``: true when another boat's last known position is within range.
 
-    ``fleet`` needs topic, partition, offset, name, x, y and ``arr``. Rows with
-    no finite position are never colliding and never obstacles.
+    ``fleet`` needs topic, partition, offset, name, x, y and ``arr``; rows that
+    already carry ``nxt`` (see ``validity``) are used as they are. Rows with no
+    finite position are never colliding and never obstacles.
     """
-    with_nxt = materialize(validity(fleet, bucket_seconds))
+    with_nxt = fleet if "nxt" in fleet.columns else materialize(validity(fleet, bucket_seconds))
     hits = matches(with_nxt, threshold, span, bucket_seconds, probe_col=probe_col) \
         .select("topic", "partition", "offset").distinct().withColumn("_hit", F.lit(True))
     rows = with_nxt.drop("nxt")
@@ -163,7 +165,8 @@ def flag_collisions(fleet: DataFrame, threshold: float = DEFAULT_THRESHOLD, span
 def collision_pairs(fleet: DataFrame, threshold: float = DEFAULT_THRESHOLD, span: tuple | None = None,
                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Every (flagged report, other boat within range) pair with the distance."""
-    return matches(materialize(validity(fleet, bucket_seconds)), threshold, span, bucket_seconds)
+    rows = fleet if "nxt" in fleet.columns else materialize(validity(fleet, bucket_seconds))
+    return matches(rows, threshold, span, bucket_seconds)
 
 
 def nearest_distance(fleet: DataFrame, first_radius: float = DEFAULT_THRESHOLD, growth: float = 4.0,
@@ -172,11 +175,12 @@ def nearest_distance(fleet: DataFrame, first_radius: float = DEFAULT_THRESHOLD,
 
     Searched ring by ring: with radius r, a nearest hit closer than r is
     exact, since everything within r was examined. Rows still open move on to
-    a radius ``growth`` times larger, until the radius covers the whole extent
+    a radius ``growth`` times larger, and growth itself is squared each round,
+    so one stray position far away costs a few rounds only, until the radius covers the whole extent
     of the positions; a row with no earlier other boat then gets nulls. Each
     round is materialised with ``checkpoint`` so lineage stays short.
     """
-    base = materialize(validity(fleet, bucket_seconds))
+    base = fleet if "nxt" in fleet.columns else materialize(validity(fleet, bucket_seconds))
     span = time_span(base)
     ext = base.where(is_finite(F.col("x")) & is_finite(F.col("y"))).agg(
         (F.max("x") - F.min("x")).alias("w"), (F.max("y") - F.min("y")).alias("h")).first()
@@ -187,7 +191,7 @@ def nearest_distance(fleet: DataFrame, first_radius: float = DEFAULT_THRESHOLD,
         radius = float(first_radius)
         todo = base.withColumn("_open", F.lit(True))
         while True:
-            last_round = radius > 1.5 * extent
+            last_round = radius > 1.5 * extent or radius == sys.float_info.max
             hits = matches(todo, radius, span, bucket_seconds, probe_col="_open")
             best = hits.groupBy(*keys).agg(
                 F.min(F.struct("distance", "other_name")).alias("_best"))
@@ -201,7 +205,8 @@ def nearest_distance(fleet: DataFrame, first_radius: float = DEFAULT_THRESHOLD,
                 .withColumn("_open", F.col("_open") & F.col("_done").isNull()).drop("_done").checkpoint()
             if todo.where("_open").limit(1).count() == 0:
                 break
-            radius *= growth
+            radius = min(radius * growth, 1.6 * extent, sys.float_info.max)
+            growth *= growth
     out = fleet.select(*keys, "name")
     if results is None:
         return out.withColumn("nearest_name", F.lit(None).cast("string")) \

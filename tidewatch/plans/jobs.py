@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.operators import export, fleet, ingest, kinematics, monitor, names, proximity
+from tidewatch.operators import bridge, export, fleet, ingest, kinematics, monitor, names, proximity, voyages
 from tidewatch.operators.ingest import BOAT_FIELDS, SAILBOAT_FIELDS, SPEEDBOAT_FIELDS
 from tidewatch.schemas import BOAT_TOPIC, DETECTION_TOPIC, ENRICHED_COLUMNS
 from tidewatch.session import checkpoint_dir, materialize
@@ -132,8 +132,13 @@ def _sail(spark, folder):
     return materialize(ingest.ingest_sailboats(sailboat_reports(spark, folder)))
 
 
+def _headed(spark, folder):
+    """Speedboats with heading, decoded directly: these rows are read once."""
+    return kinematics.speedboat_heading(ingest.ingest_speedboats(speedboat_reports(spark, folder)))
+
+
 def speedboat_heading(spark, folder):
-    return kinematics.speedboat_heading(_speed(spark, folder)).select(*ENRICHED_COLUMNS)
+    return _headed(spark, folder).select(*ENRICHED_COLUMNS)
 
 
 def pairwise_velocity(spark, folder):
@@ -150,8 +155,7 @@ def anchored_velocity(spark, folder):
 
 
 def _union(spark, folder) -> DataFrame:
-    # The speedboats are read once here (the merged table is written next), so they are not written first.
-    headed = kinematics.speedboat_heading(ingest.ingest_speedboats(speedboat_reports(spark, folder)))
+    headed = _headed(spark, folder)
     sail = kinematics.drop_undefined_velocity(kinematics.pairwise_velocity(_sail(spark, folder)))
     return kinematics.union_fleet(headed, sail)
 
@@ -187,8 +191,8 @@ def project_positions(spark, folder, horizons: Sequence[float] = kinematics.DEFA
 # ---------------------------------------------------------------- the fleet job and collisions
 
 def enriched_fleet(spark, folder) -> tuple[DataFrame, tuple]:
-    """The merged fleet rows with their arrival struct, and the broker-time span of the inputs."""
-    rows = materialize(kinematics.with_arrival(_union(spark, folder)))
+    """The merged fleet rows with their own and the boat's next arrival, written once, and their broker-time span."""
+    rows = materialize(proximity.validity(kinematics.with_arrival(_union(spark, folder))))
     return rows, proximity.time_span(rows)
 
 
@@ -302,12 +306,12 @@ def name_variants(spark, folder):
 # ---------------------------------------------------------------- records, services and detections
 
 def export_records(spark, folder):
-    headed = kinematics.speedboat_heading(_speed(spark, folder))
+    headed = _headed(spark, folder)
     return export.export_records(headed, with_colliding=True)
 
 
 def speedboat_service(spark, folder):
-    headed = kinematics.speedboat_heading(_speed(spark, folder))
+    headed = _headed(spark, folder)
     return export.export_records(headed, with_colliding=False)
 
 
@@ -349,7 +353,7 @@ def wrap_detections(spark, folder):
 
 def _boat_topic_records(spark, folder) -> DataFrame:
     """Both services' records as they land on the boat topic (key, JSON value, broker time)."""
-    headed = kinematics.speedboat_heading(_speed(spark, folder)).select(*ENRICHED_COLUMNS, "ts")
+    headed = _headed(spark, folder).select(*ENRICHED_COLUMNS, "ts")
     sail = _defined_anchored(spark, folder).select(*ENRICHED_COLUMNS, "ts")
     merged = headed.unionByName(sail)
     return merged.select("topic", "partition", "offset", "ts", F.col("name").alias("key"),
@@ -467,3 +471,20 @@ def duplicate_messages(spark, folder):
 
 def offset_gaps(spark, folder):
     return monitor.offset_gaps(_tables(spark, folder))
+
+
+def topic_bridge_routes(spark, folder, routes: Sequence[bridge.Route] = bridge.DEFAULT_ROUTES):
+    """Every configured route of the topic bridge with its numbered messages."""
+    return bridge.relay_routes(topic_traffic(spark, folder), routes)
+
+
+def run_topic_bridge_routes(spark, folder, output_path: str, routes: Sequence[bridge.Route] = bridge.DEFAULT_ROUTES):
+    """Write each route to its own folder below ``output_path``."""
+    bridge.write_routes(topic_bridge_routes(spark, folder, routes), routes, output_path)
+
+
+def voyage_log(spark, folder):
+    """Voyages of every boat of both raw feeds, with the reports that the fleet job flags as colliding."""
+    cols = ["topic", "partition", "offset", "ts", "name", "x", "y", "t"]
+    reports = ingest.ingest_speedboats(speedboat_reports(spark, folder)).select(*cols).unionByName(_sail(spark, folder).select(*cols))
+    return voyages.voyage_log(materialize(reports), fleet_enrich_batch(spark, folder))
