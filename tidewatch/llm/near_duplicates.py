@@ -119,7 +119,7 @@ def _links(pairs: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
         for batch in batches:
             same = []
             for one, other in zip(batch["sa"], batch["sb"]):
-                one, other = (np.frombuffer(x.as_buffer(), np.uint64) for x in (one, other))
+                one, other = (np.frombuffer(x.as_buffer(), np.uint32) for x in (one, other))
                 both = len(one) + len(other) - len(np.union1d(one, other))
                 same.append(100 * both >= PERCENT * (len(one) + len(other) - both))
             yield batch.select(["a", "b"]).filter(pa.array(same, pa.bool_()))
@@ -134,7 +134,7 @@ def _compare(group: pa.Table) -> pa.Table:
     """
     apart = np.asarray(group["apart"])
     codes, labels = np.unique(np.array(group["label"].to_pylist(), dtype=object), return_inverse=True)
-    sets = [np.frombuffer(x, np.uint64) for x in group["items"].to_pylist()]
+    sets = [np.frombuffer(x, np.uint32) for x in group["items"].to_pylist()]
     sizes = np.fromiter(map(len, sets), np.int64)
     owner = np.repeat(np.arange(len(sets)), sizes)
     vocabulary, item = np.unique(np.concatenate(sets), return_inverse=True)
@@ -193,12 +193,16 @@ def _text_key() -> Column:
 
 
 def _full_sets(docs: DataFrame, classes: DataFrame) -> DataFrame:
-    """Key and sorted shingles of each class, computed again from the text that stands for it."""
+    """Key and sorted shingles of each class, computed again from the text that stands for it.
+
+    The upper half of a hash tells the shingles of two documents apart, and halves what is shuffled.
+    """
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             hashes, offsets = _shingles(batch["text"])
-            items = [hashes[a:b].tobytes() for a, b in zip(offsets, offsets[1:])]
+            halves = (hashes >> np.uint64(32)).astype(np.uint32)
+            items = [halves[a:b].tobytes() for a, b in zip(offsets, offsets[1:])]
             yield pa.RecordBatch.from_arrays([batch["key"], pa.array(items, pa.binary())], names=["key", "items"])
 
     texts = docs.select(_text_key(), "text").dropDuplicates(["text_key"])  # copies go before the shuffle

@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 
 from tidewatch.llm.words import SPACED, range_hashes, slices, split_words
 
-MAX_CHUNKS = 1_000_000
+MAX_CHUNKS = 400_000
 #: Bytes on either side of a cut that tell kinds of joins apart, and bytes that are encoded to try one.
 EDGE, REACH = 2, 24
 
