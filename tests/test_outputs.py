@@ -14,7 +14,8 @@ def test_fleet_records_decode_again(spark, data_dir, tmp_path):
     jobs.run_fleet_enrich_batch(spark, data_dir, str(tmp_path / "out"))
     records = spark.read.parquet(str(tmp_path / "out"))
     # Made-up message coordinates, as the sink assigns them.
-    landed = records.select("key", "value", "topic", F.lit(0).alias("partition"), F.monotonically_increasing_id().alias("offset"),
+    landed = records.select("key", "value", "topic", F.lit(0).alias("partition"),
+                            F.monotonically_increasing_id().alias("offset"),
                             F.lit("2026-06-01").cast("timestamp").alias("timestamp"))
     assert ingest.ingest_boats(landed).count() == records.count() == jobs.union_fleet(spark, data_dir).count()
     first = json.loads(records.first().value)
@@ -49,7 +50,8 @@ def test_relay_writes_in_arrival_order(spark, data_dir, tmp_path):
 
 
 def test_payload_text_rules(spark):
-    texts = ["42\n", "42", '{"a":1,"a":2}', '{"a":1} {', "x\u0085y", "x y", "x y", '-0.4242424242424242424242 -0.1313131313131313131313']
+    texts = ["42\n", "42", '{"a":1,"a":2}', '{"a":1} {',
+             "x\u0085y", "x\u2028y", "x\u2029y", '-0.4242424242424242424242 -0.1313131313131313131313']
     messages = landed_rows(spark, [(t, None) for t in texts])
     kinds = {r.offset: r.kind for r in monitor.classify_payloads(messages).collect()}
     assert [kinds[i] for i in range(len(texts))] == ["text", "number", "json", "text", "text", "text", "text", "text"]
@@ -60,17 +62,18 @@ def test_payload_text_rules(spark):
 def test_filters_see_numbers_and_texts(spark):
     messages = landed_rows(spark, [("007", None), ("a 'b'", None), ("", None), ('{"x":1}', None), (b"\xff", None), ("0", None)])
     rows = monitor.filter_map(messages, lambda m: m).collect()
-    assert {r.offset: r.result for r in rows} == {0: "7.0", 1: "a 'b'", 3: '{"x":1}'} or {r.offset: r.result for r in rows} == {0: "7", 1: "a 'b'", 3: '{"x":1}'}
+    assert {r.offset: r.result.removesuffix(".0") for r in rows} == {0: "7", 1: "a 'b'", 3: '{"x":1}'}
 
 
 def test_lines_carry_the_latest_reading(spark):
-    messages = landed_rows(spark, [("a", None), ("7.", None), ("-1", None), ("", None), ("{}", None), ("b `$", None), ("007.5", None), ("c", None)])
+    messages = landed_rows(spark, [(t, None) for t in ("a", "7.", "-1", "", "{}", "b `$", "007.5", "c")])
     rows = monitor.filter_with_state(messages, bucket_seconds=2).collect()
     assert {r.offset: (r.line, r.reading) for r in rows} == {0: ("a", None), 2: ("-1", 7.0), 5: ("b `$", 7.0), 7: ("c", 7.5)}
 
 
 def test_envelope_modes_and_missing_headers(spark):
-    messages = landed_rows(spark, [('say "hi"', "k")]).withColumn("headers", F.array().cast("array<struct<key:string,value:binary>>"))
+    no_headers = F.array().cast("array<struct<key:string,value:binary>>")
+    messages = landed_rows(spark, [('say "hi"', "k")]).withColumn("headers", no_headers)
     parse = lambda mode: json.loads(monitor.export_envelopes(messages, mode).first().envelope)
     assert parse("text")["value"] == 'say "hi"' and parse("text")["headers"] is None and parse("binary")["value"] == "c2F5ICJoaSI="
     with pytest.raises(ValueError):
@@ -78,7 +81,8 @@ def test_envelope_modes_and_missing_headers(spark):
 
 
 def test_inspector_session_counts_to_its_stop(spark):
-    messages = landed_rows(spark, [("text", None), ('{"Name":{"a":1}}', None), ('{"Name":""}', None), ('{"Name":"B"}', None), ('{"Name":"C"}', None)])
+    texts = ["text", '{"Name":{"a":1}}', '{"Name":""}', '{"Name":"B"}', '{"Name":"C"}']
+    messages = landed_rows(spark, [(t, None) for t in texts])
     rows = inspector.session(messages, n=2).orderBy("rank").collect()
     assert [(r.offset, r.line, r.counted) for r in rows] == [(1, '{"a":1}', 4), (3, "B", 4)]
     assert json.loads(rows[1].stacked) == [{"a": 1}, "B"]

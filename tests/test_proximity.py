@@ -97,7 +97,8 @@ def test_pairs_and_nearest_match_brute_force_on_landed_tables(spark, data_dir):
 
 def test_nearest_distance_with_one_stray_boat(spark):
     rng = random.Random(3)
-    rows = [(f"b{rng.randrange(5)}", rng.uniform(0, 300), rng.uniform(0, 300)) for _ in range(40)] + [("far", 1e300, 0.0), ("b0", 5.0, 5.0)]
+    rows = [(f"b{rng.randrange(5)}", rng.uniform(0, 300), rng.uniform(0, 300)) for _ in range(40)]
+    rows += [("far", 1e300, 0.0), ("b0", 5.0, 5.0)]
     got = {r["offset"]: r["distance"] for r in proximity.nearest_distance(fleet_frame(spark, rows)).collect()}
     last = {}
     for i, (name, x, y) in enumerate(rows):

@@ -42,7 +42,8 @@ def test_routes_number_their_messages(spark, data_dir):
             assert r.payload == value if route == "fleet" else isinstance(json.loads(r.envelope)["value"], str)
 
 
-@pytest.mark.parametrize("routes", [[], [Route("a", ["ops_alerts"])] * 2, [Route("a", [])], [Route("a", ["none"])], [Route("a", ["ops_alerts"], type="xml")]])
+@pytest.mark.parametrize("routes", [[], [Route("a", ["ops_alerts"])] * 2, [Route("a", [])], [Route("a", ["none"])],
+                                    [Route("a", ["ops_alerts"], type="xml")]])
 def test_bad_routes_are_refused(spark, data_dir, routes):
     with pytest.raises(ValueError):
         relay_routes(jobs.topic_traffic(spark, data_dir), routes)

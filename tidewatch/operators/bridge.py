@@ -36,7 +36,8 @@ def _relayed(messages: DataFrame, route: Route) -> DataFrame:
     if route.details:
         rows = export_envelopes(chosen, route.type).withColumn("payload", F.lit(None).cast("binary"))
     else:
-        rows = distinct_messages(chosen).withColumn("payload", F.coalesce("value", F.lit(b""))).withColumn("envelope", F.lit(None).cast("string"))
+        rows = distinct_messages(chosen).withColumn("payload", F.coalesce("value", F.lit(b""))) \
+            .withColumn("envelope", F.lit(None).cast("string"))
     return rows.select(F.lit(route.name).alias("route"), *MESSAGE_KEY, "payload", "envelope", arrival().alias("arr"))
 
 

@@ -67,7 +67,8 @@ def fleet_state_upsert(feed: DataFrame, state_path: str, days: list | None = Non
         days = sorted(r[0] for r in feed.select(F.date_add(F.lit("1970-01-01").cast("date"), day_of.cast("int"))).distinct().collect())
     for day in days:
         start = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
-        messages = feed.where((F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(start + dt.timedelta(days=1))))
+        end = start + dt.timedelta(days=1)
+        messages = feed.where((F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(end)))
         batch = last_per_key(with_arrival(ingest_boats(messages)), ["name"], "arr").select(*SNAPSHOT_COLUMNS, "arr")
         current = state.read_before(spark, state_path, 1 << 62)
         version = (state.versions(spark, state_path) or [-1])[-1] + 1

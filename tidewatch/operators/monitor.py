@@ -196,8 +196,10 @@ def _parsed_messages(messages: DataFrame) -> DataFrame:
     """Messages with ``_m``, the payload as a JSON value: parsed JSON, a number, or a text; null for other bytes."""
     staged = with_payload(messages.select(*MESSAGE_KEY, "timestamp", "value"))
     text = F.coalesce("_text", F.lit(""))
-    plain = F.when(F.col("kind") == "number", text.try_cast("double").cast("string")).when(F.col("kind") == "text", json_string(text))
-    return staged.withColumn("_m", F.when(F.col("kind") == "json", F.col("_v")).otherwise(F.try_parse_json(plain))).drop("_v", "_text")
+    plain = F.when(F.col("kind") == "number", text.try_cast("double").cast("string")) \
+        .when(F.col("kind") == "text", json_string(text))
+    value = F.when(F.col("kind") == "json", F.col("_v")).otherwise(F.try_parse_json(plain))
+    return staged.withColumn("_m", value).drop("_v", "_text")
 
 
 def filter_map(messages: DataFrame, expression: Callable[[Column], Column] = default_expression) -> DataFrame:

@@ -486,5 +486,6 @@ def run_topic_bridge_routes(spark, folder, output_path: str, routes: Sequence[br
 def voyage_log(spark, folder):
     """Voyages of every boat of both raw feeds, with the reports that the fleet job flags as colliding."""
     cols = ["topic", "partition", "offset", "ts", "name", "x", "y", "t"]
-    reports = ingest.ingest_speedboats(speedboat_reports(spark, folder)).select(*cols).unionByName(_sail(spark, folder).select(*cols))
+    speed = ingest.ingest_speedboats(speedboat_reports(spark, folder)).select(*cols)
+    reports = speed.unionByName(ingest.ingest_sailboats(sailboat_reports(spark, folder)).select(*cols))
     return voyages.voyage_log(materialize(reports), fleet_enrich_batch(spark, folder))
