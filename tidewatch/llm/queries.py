@@ -15,6 +15,7 @@ from tidewatch.llm.passages import remove_repeated_passages
 from tidewatch.llm.quality_rules import judge_documents
 from tidewatch.llm.resampling import resample
 from tidewatch.llm.substrings import remove_repeated_substrings
+from tidewatch.llm.token_counts import count_pieces
 from tidewatch.llm.tokens import encode_texts, tokenizer_json
 from tidewatch.llm.toxicity import fit, score
 
@@ -80,3 +81,8 @@ def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document once all byte strings that stand in more than one place are gone."""
     return remove_repeated_substrings(_table(spark, folder, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def word_piece_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Words and word pieces of every document."""
+    return count_pieces(_table(spark, folder, "documents"), tokenizer_json())
