@@ -1,9 +1,9 @@
 """Repeated word passages: every window of words that also starts earlier in the corpus is removed.
 
 The windows are the edges of a de Bruijn graph over words. A run of windows with one anchor is a path without branches as
-long as all its occurrences read alike; it is then compared as a whole, by one row, and only its first source stays. Where
-runs with the same anchor differ, the path branches and its windows are compared one by one. Source coordinates (doc_id, row,
-word) decide which occurrence is the first.
+long as all its occurrences read alike; they are merged into one row with the coordinates of the first, its source. Paths
+with the same anchor meet in one shard, where their windows are compared. Source coordinates (doc_id, row, word) decide which
+occurrence is the first, and joins carry the verdict back to every occurrence.
 
 Order: documents without an id come first; different texts under one id are ordered by a hash. Rows that are equal in id and
 text are one document, so neither repeats the other. A null text has no words.
@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewatch.llm.repeats import merge_spans, repeated_runs, with_row_key
-from tidewatch.llm.words import SPACED, range_hashes, slices, split_words
-from tidewatch.session import materialize
+from tidewatch.llm.words import SPACED, mix, range_hashes, slices, split_words
 
 WINDOW = 20
 _GRAM = 3
+_BYTES = 6
 
 
 def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -33,40 +33,66 @@ def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _window_hashes(units: np.ndarray) -> Callable[[int, int], bytes]:
+    """Six bytes of each window's hash: enough, as only windows with the same anchor are compared."""
     at = np.arange(max(0, len(units) - WINDOW + 1))
-    hashes = range_hashes(units, at, at + WINDOW)
+    hashes = np.ascontiguousarray(range_hashes(units, at, at + WINDOW).view(np.uint8).reshape(-1, 8)[:, :_BYTES])
     return lambda start, size: hashes[start : start + size].tobytes()
 
 
-def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per window of each path."""
+def _late_windows(paths: pa.Table) -> pa.RecordBatch:
+    """Per path: spans [first, last) of windows that stand earlier in another path, or in this one."""
+    anchor, row, start = (np.asarray(paths[c]) for c in ("anchor", "row", "start"))
+    documents = list(zip(paths["doc_id"].to_pylist(), row.tolist()))
+    rank = {d: i for i, d in enumerate(sorted(set(documents), key=lambda d: (d[0] is not None, d)))}
+    order = np.fromiter(map(rank.__getitem__, documents), dtype=np.int64, count=len(documents))
+    data = np.frombuffer(b"".join(paths["payload"].to_pylist()), np.uint8).reshape(-1, _BYTES)
+    hashes = np.zeros((len(data), 8), dtype=np.uint8)
+    hashes[:, :_BYTES] = data
+    size = np.fromiter(map(len, paths["payload"].to_pylist()), dtype=np.int64) // _BYTES
+    path = np.repeat(np.arange(len(size)), size)
+    step = np.arange(len(path)) - np.repeat(np.cumsum(size) - size, size)
+    window = hashes.view(np.uint64).ravel() + mix(anchor.view(np.uint64))[path]
+    by = np.lexsort((start[path] + step, order[path], window))
+    late = np.zeros(len(path) + 1, dtype=bool)
+    late[by[1:][window[by][1:] == window[by][:-1]]] = True
+    edge = step == 0
+    first = np.flatnonzero(late[:-1] & (edge | ~np.concatenate(([False], late[:-2]))))
+    last = np.flatnonzero(late[:-1] & (np.append(edge[1:], True) | ~late[1:]))
+    spans = pa.StructArray.from_arrays([pa.array(step[first]), pa.array(step[last] + 1)], names=["first", "last"])
+    offsets = np.searchsorted(path[first], np.arange(len(size) + 1))
+    return pa.RecordBatch.from_arrays(
+        [*(paths[c].combine_chunks() for c in ("anchor", "content", "row", "start")), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), spans)],
+        names=["anchor", "content", "source", "source_start", "late"])
+
+
+def _compare_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows come sorted by anchor; a comparison ends where the anchor changes."""
+    held: list[pa.RecordBatch] = []
     for batch in batches:
-        size = np.asarray(batch["size"])
-        row = np.repeat(np.arange(batch.num_rows), size)
-        step = np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)
-        hashes = np.frombuffer(b"".join(batch["payload"].to_pylist()), np.int64)
-        taken = pa.array(row)
-        yield pa.RecordBatch.from_arrays([pa.array(hashes), batch["doc_id"].take(taken), batch["row"].take(taken),
-                                          pa.array(np.asarray(batch["start"])[row] + step)], names=["window", "doc_id", "row", "start"])
+        for part in slices(iter([batch]), "payload"):
+            anchors = np.asarray(part["anchor"])
+            if held and np.asarray(held[-1]["anchor"])[-1] != anchors[-1]:
+                cut = int(np.searchsorted(anchors, anchors[-1]))
+                yield _late_windows(pa.Table.from_batches([*held, part.slice(0, cut)]))
+                held = [part.slice(cut)]
+            else:
+                held.append(part)
+    if held:
+        yield _late_windows(pa.Table.from_batches(held))
 
 
 def late_spans(docs: DataFrame) -> DataFrame:
     """Per row of ``with_row_key`` that repeats something: the spans (start, end) of words that stand earlier elsewhere."""
-    runs = materialize(repeated_runs(docs, _words, WINDOW, _GRAM, _window_hashes))
-    source = F.struct("doc_id", "row", "start")
-    paths = runs.groupBy("anchor", "content").agg(F.min(source).alias("source"), F.first("payload").alias("payload"),
-                                                  F.first("size").alias("size"), F.first("periodic").alias("periodic"))
-    copies = runs.select("anchor", "content", "doc_id", "row", "start", "size").join(
-        paths.select("anchor", "content", "source"), ["anchor", "content"]).where(source > F.col("source"))
-    copied = copies.select("row", "start", (F.col("start") + F.col("size") + WINDOW - 1).alias("end"))
-
-    branching = paths.groupBy("anchor").agg(F.count("*").alias("n"), F.bool_or("periodic").alias("p")).where("n > 1 or p").select("anchor")
-    windows = paths.join(branching, "anchor").select("source.*", "size", "payload").mapInArrow(
-        _windows, T.StructType([T.StructField("window", T.LongType()), docs.schema["doc_id"], *T.StructType.fromDDL("row long, start long")]))
-    first = windows.groupBy("window").agg(F.min(source).alias("source"), F.max(source).alias("last")).where("source < last")
-    late = windows.join(first.select("window", "source"), "window").where(source > F.col("source"))
-    spans = copied.unionByName(late.select("row", "start", (F.col("start") + WINDOW).alias("end")))
-    return spans.groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    runs = repeated_runs(docs, _words, WINDOW, _GRAM, _window_hashes)
+    paths = runs.groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "row", "start")).alias("first"), F.first("payload").alias("payload"))
+    found = paths.select("anchor", "content", "first.*", "payload").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+        _compare_paths, "anchor long, content long, source long, source_start long, late array<struct<first: long, last: long>>")
+    places = runs.select("anchor", "content", "row", "start", "size").join(found, ["anchor", "content"])
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("first"), F.col("size").alias("last")))
+    own = (F.col("row") == F.col("source")) & (F.col("start") == F.col("source_start"))
+    spans = places.select("row", "start", F.explode(F.when(own, F.col("late")).otherwise(whole)).alias("span"))
+    span = F.struct((F.col("start") + F.col("span.first")).alias("start"), (F.col("start") + F.col("span.last") + WINDOW - 1).alias("end"))
+    return spans.groupBy("row").agg(F.collect_set(span).alias("spans"))
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
