@@ -22,7 +22,7 @@ from tidewatch.llm.suffixes import common_prefixes, suffix_array
 from tidewatch.llm.words import flat, slices
 
 WINDOW = 200
-_GRAM = 16
+_GRAM = 32
 #: Bytes of runs sorted at once; runs with one anchor stay together.
 SHARD_BYTES = 1 << 21
 _SEPARATOR = b"\xff"  # in no UTF-8 text
