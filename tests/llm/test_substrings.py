@@ -6,6 +6,8 @@ from collections import Counter
 from tidewatch.llm import substrings
 from tidewatch.llm.substrings import WINDOW, cut_repeated_substrings, remove_repeated_substrings
 
+from .groups import at_most
+
 
 def expected(texts):
     data = [(t or "").encode() for t in texts]
@@ -37,6 +39,17 @@ def test_equals_direct_search(spark, monkeypatch):
     assert [(r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows] == expected(texts)
 
 
+def test_passage_with_many_surroundings_is_spread(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "SHARD_BYTES", 20_000)
+    monkeypatch.setattr(substrings, "_sort_shards", at_most(50, substrings._sort_shards))
+    rng = random.Random(6)
+    fresh = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    footer = fresh(230)
+    texts = [fresh(rng.randrange(150, 250)) + footer[rng.randrange(3) * 20:] + fresh(rng.randrange(200)) for _ in range(300)]
+    rows = sorted(remove_repeated_substrings(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect())
+    assert [(r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows] == expected(texts)
+
+
 def test_odd_rows(spark):
     text = "".join(chr(97 + i * i % 26) + str(i) for i in range(100))
     docs = spark.createDataFrame([(1, text), (1, text), (None, text[5:] + "."), (2, None)], "doc_id long, text string")

@@ -32,11 +32,11 @@ def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words.hashes, words.first
 
 
-def _window_hashes(units: np.ndarray) -> Callable[[int, int], bytes]:
+def _window_hashes(units: np.ndarray) -> Callable[[int, int, bool], bytes]:
     """Six bytes of each window's hash: enough, as only windows with the same anchor are compared."""
     at = np.arange(max(0, len(units) - WINDOW + 1))
     hashes = np.ascontiguousarray(range_hashes(units, at, at + WINDOW).view(np.uint8).reshape(-1, 8)[:, :_BYTES])
-    return lambda start, size: hashes[start : start + size].tobytes()
+    return lambda start, size, crowded: hashes[start : start + size].tobytes()
 
 
 def _late_windows(paths: pa.Table) -> pa.RecordBatch:
@@ -83,7 +83,7 @@ def _compare_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def late_spans(docs: DataFrame) -> DataFrame:
     """Per row of ``with_row_key`` that repeats something: the spans (start, end) of words that stand earlier elsewhere."""
-    runs = repeated_runs(docs, _words, WINDOW, _GRAM, _window_hashes)
+    runs = repeated_runs(docs, _words, WINDOW, _GRAM, _window_hashes, (1 << 63) - 1)
     paths = runs.groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "row", "start")).alias("first"), F.first("payload").alias("payload"))
     found = paths.select("anchor", "content", "first.*", "payload").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         _compare_paths, "anchor long, content long, source long, source_start long, late array<struct<first: long, last: long>>")

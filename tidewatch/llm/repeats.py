@@ -4,6 +4,10 @@ Any two equal windows (runs of a fixed number of words or bytes) hold the same s
 mostly share it, so a text falls into short runs of windows, each known by that n-gram, its anchor. Only runs whose anchor
 occurs again can hold a repeated window. This filter is exact, and it sends one narrow row per run through a shuffle instead
 of one per window.
+
+Runs with one anchor can be compared in one task, unless the anchor is crowded: a passage that stands in a large share of all
+documents, each time with other text around it, has about one distinct run per document. The windows of such runs are dealt
+out by their own hashes.
 """
 
 from __future__ import annotations
@@ -22,7 +26,11 @@ from tidewatch.llm.words import mix, range_hashes, slices
 #: Hashed units (words or bytes) of a text column, and the offset at which those of each text start.
 Split = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
-Payload = Callable[[np.ndarray], Callable[[int, int], bytes]]
+#: From the units of some texts: the payload of a run, given its start, size and whether its anchor is crowded.
+Payload = Callable[[np.ndarray], Callable[[int, int, bool], bytes]]
+
+#: Hashes of the windows in a column of payloads, and how many each payload has.
+Windows = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass
@@ -72,42 +80,86 @@ def with_row_key(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), "text")
 
 
-def repeated_runs(docs: DataFrame, split: Split, window: int, gram: int, payload: Payload) -> DataFrame:
-    """Runs whose anchor occurs again: doc_id, row, anchor, content (a hash of all units), start, size, periodic, payload.
+def repeated_runs(docs: DataFrame, split: Split, window: int, gram: int, payload: Payload, crowd: int) -> DataFrame:
+    """Runs whose anchor occurs again: doc_id, row, anchor, content (a hash of all units), start, size, periodic, crowded, payload.
 
-    ``docs`` comes from ``with_row_key``; ``payload(units)(start, size)`` makes the payload of a run.
+    ``docs`` comes from ``with_row_key``. An anchor with more than ``crowd`` runs is crowded; long periodic runs count as several.
     """
+    reach = window - gram + 1
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             runs = find_runs(*split(batch["text"]), window, gram)
             row = np.asarray(batch["row"])[runs.text]
-            yield pa.RecordBatch.from_arrays([pa.array(runs.anchor.view(np.int64)), pa.array(row), pa.array(1 + runs.periodic)],
+            times = np.where(runs.periodic, 1 + -(-runs.size // reach), 1)
+            yield pa.RecordBatch.from_arrays([pa.array(runs.anchor.view(np.int64)), pa.array(row), pa.array(times)],
                                              names=["anchor", "row", "times"])
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             units, offsets = split(batch["text"])
             runs = find_runs(units, offsets, window, gram)
-            texts = np.repeat(np.arange(batch.num_rows), np.asarray(batch["anchors"].value_lengths()))
-            wanted = _pairs(texts, np.asarray(batch["anchors"].flatten()))
-            keep = np.flatnonzero(np.isin(_pairs(runs.text, runs.anchor.view(np.int64)), wanted))
+            own = _pairs(runs.text, runs.anchor.view(np.int64))
+            few, many = (np.isin(own, _pairs(np.repeat(np.arange(batch.num_rows), np.asarray(batch[c].value_lengths())),
+                                             np.asarray(batch[c].flatten()))) for c in ("anchors", "crowded"))
+            keep = np.flatnonzero(few | many)
+            crowded = many[keep]
             text, start, size = runs.text[keep], runs.start[keep], runs.size[keep]
             content = range_hashes(units, start, start + size + window - 1)
             cut = payload(units)
-            values = [cut(a, b) for a, b in zip(start.tolist(), size.tolist())]
+            values = [cut(*run) for run in zip(start.tolist(), size.tolist(), crowded.tolist())]
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"].take(pa.array(text)), pa.array(np.asarray(batch["row"])[text]), pa.array(runs.anchor[keep].view(np.int64)),
                 pa.array(content.view(np.int64)), pa.array(start - offsets[text]), pa.array(size), pa.array(runs.periodic[keep]),
-                pa.array(values, pa.binary())],
-                names=["doc_id", "row", "anchor", "content", "start", "size", "periodic", "payload"])
+                pa.array(crowded), pa.array(values, pa.binary())],
+                names=["doc_id", "row", "anchor", "content", "start", "size", "periodic", "crowded", "payload"])
 
     found = docs.select("row", "text").mapInArrow(anchors, "anchor long, row long, times long")
-    again = found.groupBy("anchor").agg(F.sum("times").alias("times")).where("times > 1").select("anchor")
-    wanted = found.select("anchor", "row").join(again, "anchor").groupBy("row").agg(F.collect_set("anchor").alias("anchors"))
+    again = found.groupBy("anchor").agg(F.sum("times").alias("times")).where("times > 1") \
+        .select("anchor", (F.col("times") > crowd).alias("many"))
+    wanted = found.select("anchor", "row").join(again, "anchor").groupBy("row").agg(
+        F.collect_set(F.when(~F.col("many"), F.col("anchor"))).alias("anchors"), F.collect_set(F.when(F.col("many"), F.col("anchor"))).alias("crowded"))
     schema = T.StructType([docs.schema["doc_id"], *T.StructType.fromDDL(
-        "row long, anchor long, content long, start long, size long, periodic boolean, payload binary")])
-    return docs.join(wanted, "row").select("doc_id", "row", "text", "anchors").mapInArrow(candidates, schema)
+        "row long, anchor long, content long, start long, size long, periodic boolean, crowded boolean, payload binary")])
+    return docs.join(wanted, "row").select("doc_id", "row", "text", "anchors", "crowded").mapInArrow(candidates, schema)
+
+
+def single_windows(runs: DataFrame, windows: Windows) -> DataFrame:
+    """One row for each window of each run: the columns of ``runs`` but payload, step (windows before it) and window, its hash."""
+    columns = [c for c in runs.columns if c != "payload"]
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "payload"):
+            hashes, sizes = windows(batch["payload"])
+            run = pa.array(np.repeat(np.arange(len(sizes)), sizes))
+            step = np.arange(len(hashes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            yield pa.RecordBatch.from_arrays([*(batch[c].take(run) for c in columns), pa.array(step), pa.array(hashes.view(np.int64))],
+                                             names=[*columns, "step", "window"])
+
+    return runs.mapInArrow(split, T.StructType([*(runs.schema[c] for c in columns), *T.StructType.fromDDL("step long, window long")]))
+
+
+def join_repeated(windows: DataFrame, repeated: DataFrame, how: str) -> DataFrame:
+    """``windows`` joined with one row per (anchor, window) that occurs more than once.
+
+    A common window has a row in ``windows`` for each run that holds it. Spark splits such a key among tasks only if both sides
+    are shuffled for the join itself; the third key makes it shuffle the aggregate again.
+    """
+    keyed = lambda rows: rows.withColumn("pair", F.xxhash64("anchor", "window"))
+    return keyed(windows).join(keyed(repeated), ["anchor", "window", "pair"], how).drop("pair")
+
+
+def join_steps(runs: DataFrame) -> DataFrame:
+    """``runs`` with the array ``steps`` replaced by ``spans``, their stretches [first, last) without gaps."""
+    columns = [c for c in runs.columns if c != "steps"]
+    kind = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spans = [[{"first": a, "last": b} for a, b in merge_spans([(s, s + 1) for s in steps])] for steps in batch["steps"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in columns), pa.array(spans, kind)], names=[*columns, "spans"])
+
+    return runs.mapInArrow(merge, T.StructType([*(runs.schema[c] for c in columns), *T.StructType.fromDDL("spans array<struct<first: long, last: long>>")]))
 
 
 def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:

@@ -4,6 +4,8 @@ Runs of windows whose anchor occurs again are dealt out by anchor, so all occurr
 shard. Equal runs are merged before they are sent. Each shard sorts its runs in one suffix array; neighbours that share
 WINDOW bytes or more are repeats. The spans found go back to the documents, which are read on their own partitions.
 
+An anchor with more distinct runs than one shard should hold has its windows counted by hash instead, across all tasks.
+
 Equal rows (doc_id and text) repeat each other like any two documents. A null text is empty.
 """
 
@@ -17,13 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewatch.llm.repeats import merge_spans, repeated_runs, with_row_key
+from tidewatch.llm.repeats import join_repeated, join_steps, merge_spans, repeated_runs, single_windows, with_row_key
 from tidewatch.llm.suffixes import common_prefixes, suffix_array
-from tidewatch.llm.words import flat, slices
+from tidewatch.llm.words import flat, range_hashes, slices
 
 WINDOW = 200
 _GRAM = 32
-#: Bytes of runs sorted at once; runs with one anchor stay together.
+#: Bytes of runs sorted at once; runs with one anchor stay together, unless they alone could be more.
 SHARD_BYTES = 1 << 21
 _SEPARATOR = b"\xff"  # in no UTF-8 text
 
@@ -33,9 +35,16 @@ def _bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw.astype(np.uint64) + np.uint64(1), offsets
 
 
-def _run_text(units: np.ndarray) -> Callable[[int, int], bytes]:
+def _run_text(units: np.ndarray) -> Callable[[int, int, bool], bytes]:
     data = (units - np.uint64(1)).astype(np.uint8).tobytes()
-    return lambda start, size: data[start : start + size + WINDOW - 1]
+    return lambda start, size, crowded: data[start : start + size + WINDOW - 1]
+
+
+def _windows(runs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    units, offsets = _bytes(runs)
+    sizes = np.diff(offsets) - WINDOW + 1
+    at = np.arange(sizes.sum()) + np.repeat(offsets[:-1] - np.cumsum(sizes) + sizes, sizes)
+    return range_hashes(units, at, at + WINDOW), sizes
 
 
 def _repeated_windows(texts: list[bytes], copies: np.ndarray) -> list[list[tuple[int, int]]]:
@@ -81,12 +90,22 @@ def _sort_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield sort(shard)
 
 
+def _count_windows(runs: DataFrame) -> DataFrame:
+    """The same spans as from ``_sort_shards``, without bringing the runs of an anchor together."""
+    windows = single_windows(runs, _windows)
+    again = windows.groupBy("anchor", "window").agg(F.sum("copies").alias("times")).where("times > 1")
+    steps = join_repeated(windows, again, "left_semi").groupBy("anchor", "content").agg(F.collect_list("step").alias("steps"))
+    return join_steps(steps).select("anchor", "content", F.inline("spans")).withColumn("last", F.col("last") + WINDOW - 1)
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Per row of ``with_row_key`` that holds repeats: the spans (start, end) of their bytes."""
-    runs = repeated_runs(docs, _bytes, WINDOW, _GRAM, _run_text)
-    distinct = runs.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.first("payload").alias("payload"))
-    found = distinct.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+    runs = repeated_runs(docs, _bytes, WINDOW, _GRAM, _run_text, SHARD_BYTES // (2 * WINDOW))
+    distinct = runs.groupBy("anchor", "content").agg(
+        F.count("*").alias("copies"), F.first("payload").alias("payload"), F.first("crowded").alias("crowded"))
+    alone = distinct.where("not crowded").drop("crowded").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         _sort_shards, "anchor long, content long, first long, last long")
+    found = alone.unionByName(_count_windows(distinct.where("crowded").drop("crowded")))
     places = runs.select("anchor", "content", "row", "start").join(found, ["anchor", "content"])
     span = F.struct((F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last")).alias("end"))
     return places.groupBy("row").agg(F.collect_set(span).alias("spans"))
