@@ -2,7 +2,12 @@
 
 import random
 
-from tidewatch.llm.passages import WINDOW, remove_repeated_passages
+import pytest
+
+from tidewatch.llm import passages as module
+from tidewatch.llm.passages import CROWD, WINDOW, remove_repeated_passages
+
+from .groups import at_most
 
 
 def expected(docs):
@@ -17,7 +22,9 @@ def expected(docs):
     return out
 
 
-def test_equals_direct_search(spark):
+@pytest.mark.parametrize("crowd", [CROWD, 3])
+def test_equals_direct_search(spark, monkeypatch, crowd):
+    monkeypatch.setattr(module, "CROWD", crowd)
     rng = random.Random(11)
     fresh = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
     passages = [fresh(n) for n in (19, 20, 21, 45, 200)] + [["es"] * 70, ["a", "b", "c"] * 20]
@@ -35,7 +42,20 @@ def test_equals_direct_search(spark):
     assert got == expected(docs)
 
 
-def test_odd_rows(spark):
+def test_passage_with_many_surroundings_is_spread(spark, monkeypatch):
+    monkeypatch.setattr(module, "CROWD", 50)
+    monkeypatch.setattr(module, "_compare_paths", at_most(50, module._compare_paths))
+    rng = random.Random(12)
+    fresh = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    notice = fresh(24)
+    docs = [(i, " ".join(fresh(25) + notice[rng.randrange(3):] + fresh(25))) for i in range(300)]
+    rows = remove_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in rows} == expected(docs)
+
+
+@pytest.mark.parametrize("crowd", [CROWD, 1])
+def test_odd_rows(spark, monkeypatch, crowd):
+    monkeypatch.setattr(module, "CROWD", crowd)
     text = " ".join(f"w{i}" for i in range(30))
     docs = spark.createDataFrame([(1, text), (1, text), (None, text), (2, None)], "doc_id long, text string")
     rows = sorted((r.doc_id or 0, r.n_removed) for r in remove_repeated_passages(docs).collect())

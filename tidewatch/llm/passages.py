@@ -3,7 +3,8 @@
 The windows are the edges of a de Bruijn graph over words. A run of windows with one anchor is a path without branches as
 long as all its occurrences read alike; they are merged into one row with the coordinates of the first, its source. Paths
 with the same anchor meet in one shard, where their windows are compared. Source coordinates (doc_id, row, word) decide which
-occurrence is the first, and joins carry the verdict back to every occurrence.
+occurrence is the first, and joins carry the verdict back to every occurrence. An anchor with more than CROWD paths has no
+shard: the first place of each of its windows is an aggregate by the window's hash.
 
 Order: documents without an id come first; different texts under one id are ordered by a hash. Rows that are equal in id and
 text are one document, so neither repeats the other. A null text has no words.
@@ -19,12 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewatch.llm.repeats import merge_spans, repeated_runs, with_row_key
-from tidewatch.llm.words import SPACED, mix, range_hashes, slices, split_words
+from tidewatch.llm.repeats import join_repeated, join_steps, merge_spans, repeated_runs, single_windows, with_row_key
+from tidewatch.llm.words import SPACED, flat, mix, range_hashes, slices, split_words
 
 WINDOW = 20
 _GRAM = 3
 _BYTES = 6
+#: Paths with one anchor that are compared in one task.
+CROWD = 5000
 
 
 def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -33,10 +36,16 @@ def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _window_hashes(units: np.ndarray) -> Callable[[int, int, bool], bytes]:
-    """Six bytes of each window's hash: enough, as only windows with the same anchor are compared."""
+    """Six bytes of each window's hash: enough, as only windows with the same anchor are compared. All eight if it is crowded."""
     at = np.arange(max(0, len(units) - WINDOW + 1))
-    hashes = np.ascontiguousarray(range_hashes(units, at, at + WINDOW).view(np.uint8).reshape(-1, 8)[:, :_BYTES])
-    return lambda start, size, crowded: hashes[start : start + size].tobytes()
+    whole = range_hashes(units, at, at + WINDOW)
+    short = np.ascontiguousarray(whole.view(np.uint8).reshape(-1, 8)[:, :_BYTES])
+    return lambda start, size, crowded: (whole if crowded else short)[start : start + size].tobytes()
+
+
+def _whole_hashes(paths: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    raw, offsets = flat(paths)
+    return raw.view(np.uint64), np.diff(offsets) // 8
 
 
 def _late_windows(paths: pa.Table) -> pa.RecordBatch:
@@ -81,12 +90,28 @@ def _compare_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield _late_windows(pa.Table.from_batches(held))
 
 
+def _first_places(paths: DataFrame) -> DataFrame:
+    """The same rows as from ``_compare_paths``, without bringing the paths of an anchor together."""
+    place = F.struct("doc_id", "row", (F.col("start") + F.col("step")).alias("word"))
+    windows = single_windows(paths, _whole_hashes).withColumn("place", place).drop("doc_id")
+    first = windows.groupBy("anchor", "window").agg(F.min("place").alias("earliest"), F.count("*").alias("times")).where("times > 1")
+    late = F.col("times").isNotNull() & ~F.col("place").eqNullSafe(F.col("earliest"))
+    # Each path keeps a row, as its copies are late even if it is not.
+    kept = join_repeated(windows, first, "left").where(late | (F.col("step") == 0))
+    steps = kept.groupBy("anchor", "content", F.col("row").alias("source"), F.col("start").alias("source_start")).agg(
+        F.collect_list(F.when(late, F.col("step"))).alias("steps"))
+    return join_steps(steps).withColumnRenamed("spans", "late")
+
+
 def late_spans(docs: DataFrame) -> DataFrame:
     """Per row of ``with_row_key`` that repeats something: the spans (start, end) of words that stand earlier elsewhere."""
-    runs = repeated_runs(docs, _words, WINDOW, _GRAM, _window_hashes, (1 << 63) - 1)
-    paths = runs.groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "row", "start")).alias("first"), F.first("payload").alias("payload"))
-    found = paths.select("anchor", "content", "first.*", "payload").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+    runs = repeated_runs(docs, _words, WINDOW, _GRAM, _window_hashes, CROWD)
+    paths = runs.groupBy("anchor", "content").agg(
+        F.min(F.struct("doc_id", "row", "start")).alias("first"), F.first("payload").alias("payload"), F.first("crowded").alias("crowded"))
+    of = lambda kind: paths.where(kind).select("anchor", "content", "first.*", "payload")
+    compared = of("not crowded").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         _compare_paths, "anchor long, content long, source long, source_start long, late array<struct<first: long, last: long>>")
+    found = compared.unionByName(_first_places(of("crowded")))
     places = runs.select("anchor", "content", "row", "start", "size").join(found, ["anchor", "content"])
     whole = F.array(F.struct(F.lit(0).cast("long").alias("first"), F.col("size").alias("last")))
     own = (F.col("row") == F.col("source")) & (F.col("start") == F.col("source_start"))
