@@ -18,6 +18,7 @@ from tidewatch.llm.substrings import remove_repeated_substrings
 from tidewatch.llm.token_counts import count_pieces
 from tidewatch.llm.tokens import encode_texts, tokenizer_json
 from tidewatch.llm.toxicity import fit, score
+from tidewatch.llm.vector_codes import compress, digest, with_label_errors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -86,3 +87,9 @@ def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
 def word_piece_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Words and word pieces of every document."""
     return count_pieces(_table(spark, folder, "documents"), tokenizer_json())
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """A short code for every embedding, its error, the error of all embeddings with its label, and a digest of the codebooks."""
+    codes, books = compress(_table(spark, folder, "embeddings"))
+    return with_label_errors(codes).select("vec_id", "code", "error", "label_error", F.lit(digest(books)).alias("codebooks_sha256"))
