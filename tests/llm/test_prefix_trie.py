@@ -32,8 +32,8 @@ def direct(conversations):
     return sorted(out, key=repr)
 
 
-def found(spark, conversations, **options):
-    rows = [(c, i, role, text, "x") for c, turns in conversations.items() for i, (role, text) in enumerate(turns)]
+def found(spark, turns_of, **options):
+    rows = [(c, i, role, text, "x") for c, turns in turns_of.items() for i, (role, text) in enumerate(turns)]
     return sorted((tuple(r) for r in trie.prefix_trie(spark.createDataFrame(rows, SCHEMA), **options).collect()), key=repr)
 
 

@@ -18,6 +18,7 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -114,7 +115,7 @@ def format_conversations(turns: DataFrame, definition: str) -> DataFrame:
         ids, masks = [], []
         for sample, encoded in zip(samples, tokenizer.encode_batch(texts, add_special_tokens=False)):
             ids.append(np.array(encoded.ids, dtype=np.int32))
-            spans = np.array(encoded.offsets, dtype=np.int64).reshape(-1, 2)
+            spans = np.fromiter(chain.from_iterable(encoded.offsets), dtype=np.int64).reshape(-1, 2)
             masks.append(loss_mask(spans, np.array(sample.answers, dtype=np.int64).reshape(-1, 2)))
         edges = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
         return pa.RecordBatch.from_arrays([
