@@ -9,8 +9,8 @@ def plan_text(df) -> str:
 
 
 def test_collision_plan_has_no_nested_loop_or_python(spark, data_dir):
-    rows, span = jobs.enriched_fleet(spark, data_dir)
-    text = plan_text(proximity.flag_collisions(rows, 10.0, span))
+    rows = jobs.enriched_fleet(spark, data_dir)
+    text = plan_text(proximity.flag_collisions(rows, 10.0))
     for bad in ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in text
 

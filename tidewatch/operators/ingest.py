@@ -149,24 +149,31 @@ def decode(df: DataFrame, fields, zero_fill: bool = False) -> DataFrame:
 
 
 def _valid(decoded: DataFrame, columns) -> DataFrame:
-    # Deduplicate before filtering: the filter then sits above the aggregate
-    # and is not pushed down into (and duplicated inside) the decoding.
-    return distinct_messages(decoded.select(*columns, "reason")).where(F.col("reason").isNull()).drop("reason")
+    # The rows pass through inline, so the filter is not pushed down into
+    # (and the decoding not repeated inside) it.
+    rows = decoded.select(F.inline(F.array(F.struct(*columns, "reason"))))
+    return rows.where(F.col("reason").isNull()).drop("reason")
+
+
+def _messages(df: DataFrame) -> DataFrame:
+    """Distinct messages with what decoding reads. Copies go first: payloads are hardly wider than typed rows, and the
+    shuffle spreads the decoding over all tasks, however the landed files are cut."""
+    return distinct_messages(df.select(*MESSAGE_KEY, "timestamp", "key", "value"))
 
 
 def ingest_speedboats(df: DataFrame, zero_fill: bool = False) -> DataFrame:
     """Typed speedboat reports: one row per distinct valid message."""
-    return _valid(decode(df, SPEEDBOAT_FIELDS, zero_fill), SPEEDBOAT_COLUMNS)
+    return _valid(decode(_messages(df), SPEEDBOAT_FIELDS, zero_fill), SPEEDBOAT_COLUMNS)
 
 
 def ingest_sailboats(df: DataFrame) -> DataFrame:
     """Typed sailboat position fixes: one row per distinct valid message."""
-    return _valid(decode(df, SAILBOAT_FIELDS), SAILBOAT_COLUMNS)
+    return _valid(decode(_messages(df), SAILBOAT_FIELDS), SAILBOAT_COLUMNS)
 
 
 def ingest_boats(df: DataFrame) -> DataFrame:
     """Typed unified boat records; an absent or null Colliding becomes false."""
-    decoded = decode(df, BOAT_FIELDS).withColumn("colliding", F.coalesce("colliding", F.lit(False)))
+    decoded = decode(_messages(df), BOAT_FIELDS).withColumn("colliding", F.coalesce("colliding", F.lit(False)))
     return _valid(decoded, BOAT_COLUMNS)
 
 
@@ -194,11 +201,10 @@ def ingest_strict(df: DataFrame) -> DataFrame:
     caller either gets the full table or an error naming an offending message;
     never a partial table.
     """
-    decoded = decode(df, SPEEDBOAT_FIELDS)
     bad = rejected(df, SPEEDBOAT_FIELDS).select(*MESSAGE_KEY, "reason").limit(1).collect()
     if bad:
         r = bad[0]
         raise UndecodableMessage(
             f"undecodable message at topic={r['topic']} partition={r['partition']} "
             f"offset={r['offset']}: {r['reason']}")
-    return _valid(decoded, SPEEDBOAT_COLUMNS)
+    return ingest_speedboats(df)

@@ -5,23 +5,10 @@ than ``a`` (arrival order) lies at Euclidean distance strictly below the
 threshold from ``a``. Positions never expire and only the arriving report is
 flagged.
 
-Plan, all DataFrame operators:
-
-1. Each report ``b`` is valid from its own arrival to the next report of the
-   same name (open for the last one), found with the bucketed ``next_row``.
-2. ``b`` is placed ("marked") in the 3x3 grid cells around its own cell, with
-   cell size equal to the radius, so any report within the radius of ``b``
-   finds it in its home cell.
-3. A small presence table lists, per cell and hour, the names whose validity
-   interval touches that hour. Each probe is paired with the other names
-   present in its cell in its hour: a number bounded by local density, never
-   by the length of a boat's history.
-4. Per (cell, other name) an as-of step (bucketed ``carry``) gives each probe
-   the other boat's last mark before it; the mark counts if its interval is
-   still open at the probe and the distance is below the radius.
-
-No cross product of a crowded cell's history is formed: a hot boat's thousands
-of reports in one cell meet each probe once, through the as-of step.
+Pairs come from the as-of join in ``meetings``. Flags need fewer: two boats in
+one cell of a grid seven tenths of the threshold wide are always close enough,
+so a running count of the boats in each cell settles crowded waters, and only
+the other reports are paired.
 """
 
 from __future__ import annotations
@@ -31,16 +18,16 @@ import sys
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidewatch.functions.vector import distance, is_finite
-from tidewatch.operators.sequence import DEFAULT_BUCKET_SECONDS, carry, next_row, time_bucket
+from tidewatch.operators.meetings import meetings
+from tidewatch.operators.sequence import DEFAULT_BUCKET_SECONDS, next_row, running_sum, time_bucket
 from tidewatch.session import materialize
 
 DEFAULT_THRESHOLD = 10.0
 PRESENCE_SECONDS = 3600
+SAME_CELL = 0.7  # the diagonal of a cell this wide is shorter than the threshold
 _CELL_LIMIT = 1 << 50
-_NEIGHBOURS = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
 
 
 def grid_cell(c, size: float):
@@ -58,94 +45,46 @@ def validity(fleet: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) ->
     return out.withColumn("nxt", F.col("_next.arr")).drop("_next")
 
 
-def time_span(fleet: DataFrame) -> tuple:
-    """Smallest and largest broker time of a fleet table (one small aggregate)."""
-    r = fleet.agg(F.min("arr.ts").alias("lo"), F.max("arr.ts").alias("hi")).first()
-    return r["lo"], r["hi"]
+def matches(fleet: DataFrame, radius: float = DEFAULT_THRESHOLD, probes: DataFrame | None = None) -> DataFrame:
+    """Every (row, other name) pair where the other's latest earlier row is within ``radius``.
 
-
-def matches(fleet: DataFrame, radius: float = DEFAULT_THRESHOLD, span: tuple | None = None,
-            bucket_seconds: int = DEFAULT_BUCKET_SECONDS, presence_seconds: int = PRESENCE_SECONDS,
-            probe_col: str | None = None) -> DataFrame:
-    """Every (probe, other name) pair where the other's latest earlier row is within ``radius``.
-
-    ``fleet`` must already carry ``nxt`` (see ``validity``). Rows whose
-    ``probe_col`` is false serve only as earlier positions (streaming history).
-    ``span`` bounds the hours the presence table covers: (first, last) broker
-    time of the probes; it is computed when not given.
+    ``fleet`` must already carry ``nxt`` (see ``validity``). With ``probes``, only those of its rows are paired; the rest
+    serves as earlier positions.
 
     Columns: topic, partition, offset, name, other_name, other_topic,
     other_partition, other_offset, distance.
     """
+    close = close_meetings(fleet, radius, probes)
+    keys = ("topic", "partition", "offset")
+    return close.select(*[F.col(f"a_arr.{k}").alias(k) for k in keys], F.col("a_name").alias("name"), F.col("b_name").alias("other_name"),
+                        *[F.col(f"b_arr.{k}").alias(f"other_{k}") for k in keys], "distance")
+
+
+def close_meetings(fleet: DataFrame, radius: float = DEFAULT_THRESHOLD, probes: DataFrame | None = None) -> DataFrame:
+    """The meetings (see ``meetings``) of positions closer than ``radius``, with their distance."""
     if radius <= 0 or not math.isfinite(radius):
         raise ValueError("radius must be a positive finite number")
-    probe_flag = F.col(probe_col) if probe_col else F.lit(True)
-    if span is None:
-        span = time_span(fleet.where(probe_flag))
-    lo, hi = span
-    if lo is None:
-        return _empty_matches(fleet.sparkSession)
-    ok = is_finite(F.col("x")) & is_finite(F.col("y"))
-    rows = fleet.where(ok).select(
-        "topic", "partition", "offset", "name", "x", "y", "arr", "nxt", probe_flag.alias("_probe"),
-        grid_cell(F.col("x"), radius).alias("cx"), grid_cell(F.col("y"), radius).alias("cy"))
-
-    shifts = F.explode(F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
-                                 for dx, dy in _NEIGHBOURS])).alias("d")
-    marks = rows.select("*", shifts).select(
-        (F.col("cx") + F.col("d.dx")).alias("gx"), (F.col("cy") + F.col("d.dy")).alias("gy"),
-        F.col("name").alias("other"), "arr", "nxt",
-        F.struct(F.col("nxt").alias("end"), F.col("x").alias("bx"), F.col("y").alias("by"),
-                 F.col("topic").alias("other_topic"), F.col("partition").alias("other_partition"),
-                 F.col("offset").alias("other_offset")).alias("mark"))
-
-    lo_b = time_bucket(F.lit(lo).cast("timestamp"), presence_seconds)
-    hi_b = time_bucket(F.lit(hi).cast("timestamp"), presence_seconds)
-    first_b = F.greatest(time_bucket(F.col("arr.ts"), presence_seconds), lo_b)
-    last_b = F.least(F.coalesce(time_bucket(F.col("nxt.ts"), presence_seconds), hi_b), hi_b)
-    presence = (marks.select("gx", "gy", "other", first_b.alias("b0"), last_b.alias("b1"))
-                .where(F.col("b0") <= F.col("b1"))
-                .select("gx", "gy", "other", F.explode(F.sequence("b0", "b1")).alias("hb"))
-                .distinct())
-
-    probes = rows.where("_probe").select(
-        F.col("cx").alias("gx"), F.col("cy").alias("gy"),
-        time_bucket(F.col("arr.ts"), presence_seconds).alias("hb"), "arr",
-        F.struct("topic", "partition", "offset", "name", F.col("x").alias("ax"),
-                 F.col("y").alias("ay")).alias("probe"))
-    paired = probes.join(presence, ["gx", "gy", "hb"]).where(F.col("other") != F.col("probe.name"))
-
-    mark_type = marks.schema["mark"].dataType
-    probe_type = probes.schema["probe"].dataType
-    events = paired.select("gx", "gy", "other", F.col("arr").alias("o"), "probe",
-                           F.lit(None).cast(mark_type).alias("mark")) \
-        .unionByName(marks.select("gx", "gy", "other", F.col("arr").alias("o"),
-                                  F.lit(None).cast(probe_type).alias("probe"), "mark"))
-    found = carry(events, ["gx", "gy", "other"], "o", F.col("mark"),
-                  time_bucket(F.col("o.ts"), bucket_seconds), "found")
-    live = found.where(F.col("probe").isNotNull() & F.col("found").isNotNull()
-                       & (F.col("found.end").isNull() | (F.col("o") < F.col("found.end"))))
-    d = distance(F.col("probe.ax"), F.col("probe.ay"), F.col("found.bx"), F.col("found.by"))
-    return live.select(
-        F.col("probe.topic").alias("topic"), F.col("probe.partition").alias("partition"),
-        F.col("probe.offset").alias("offset"), F.col("probe.name").alias("name"),
-        F.col("other").alias("other_name"), F.col("found.other_topic").alias("other_topic"),
-        F.col("found.other_partition").alias("other_partition"),
-        F.col("found.other_offset").alias("other_offset"), d.alias("distance")
-    ).where(F.col("distance") < F.lit(float(radius)))
-
-
-def _empty_matches(spark) -> DataFrame:
-    schema = T.StructType([
-        T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()), T.StructField("name", T.StringType()),
-        T.StructField("other_name", T.StringType()), T.StructField("other_topic", T.StringType()),
-        T.StructField("other_partition", T.IntegerType()), T.StructField("other_offset", T.LongType()),
-        T.StructField("distance", T.DoubleType())])
-    return spark.createDataFrame([], schema)
-
-
-def flag_collisions(fleet: DataFrame, threshold: float = DEFAULT_THRESHOLD, span: tuple | None = None,
+    placed = is_finite(F.col("x")) & is_finite(F.col("y"))
+    x, y, r = F.col("x"), F.col("y"), F.lit(float(radius))
+    pairs = meetings(fleet.where(placed), (x, x, y, y), (x - r, x + r, y - r, y + r), 4 * radius, ["x", "y"],
+                     None if probes is None else probes.where(placed))
+    return pairs.withColumn("distance", distance(F.col("a_x"), F.col("a_y"), F.col("b_x"), F.col("b_y"))).where(F.col("distance") < r)
+
+
+def in_shared_cells(fleet: DataFrame, side: float, bucket_seconds: int = PRESENCE_SECONDS) -> DataFrame:
+    """topic, partition and offset of the rows that arrive in a grid cell where another boat is.
+
+    Each row enters its cell when it arrives and leaves it with the boat's next row, so a running sum counts the boats present.
+    """
+    rows = fleet.where(is_finite(F.col("x")) & is_finite(F.col("y"))).select(
+        grid_cell(F.col("x"), side).alias("cx"), grid_cell(F.col("y"), side).alias("cy"), "arr", "nxt")
+    event = lambda at, step: rows.where(F.col(at).isNotNull()).select("cx", "cy", F.struct(f"{at}.*", F.lit(step).alias("step")).alias("event"))
+    events = event("arr", 1).unionByName(event("nxt", -1))
+    present = running_sum(events, ["cx", "cy"], "event", F.col("event.step"), time_bucket(F.col("event.ts"), bucket_seconds), "boats")
+    return present.where("event.step = 1 and boats > 1").select("event.topic", "event.partition", "event.offset")
+
+
+def flag_collisions(fleet: DataFrame, threshold: float = DEFAULT_THRESHOLD,
                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS, probe_col: str | None = None) -> DataFrame:
     """The fleet rows with ``colliding``: true when another boat's last known position is within range.
 
@@ -153,20 +92,19 @@ def flag_collisions(fleet: DataFrame, threshold: float = DEFAULT_THRESHOLD, span
     already carry ``nxt`` (see ``validity``) are used as they are. Rows with no
     finite position are never colliding and never obstacles.
     """
-    with_nxt = fleet if "nxt" in fleet.columns else materialize(validity(fleet, bucket_seconds))
-    hits = matches(with_nxt, threshold, span, bucket_seconds, probe_col=probe_col) \
-        .select("topic", "partition", "offset").distinct().withColumn("_hit", F.lit(True))
-    rows = with_nxt.drop("nxt")
-    rows = rows.where(F.col(probe_col)) if probe_col else rows
-    return rows.join(hits, ["topic", "partition", "offset"], "left") \
-        .withColumn("colliding", F.coalesce("_hit", F.lit(False))).drop("_hit")
+    keys = ["topic", "partition", "offset"]
+    rows = fleet if "nxt" in fleet.columns else materialize(validity(fleet, bucket_seconds))
+    crowded = materialize(in_shared_cells(rows, SAME_CELL * threshold))
+    wanted = rows.where(F.col(probe_col)) if probe_col else rows
+    alone = matches(rows, threshold, wanted.join(crowded, keys, "left_anti")).select(*keys).distinct()
+    hits = crowded.unionByName(alone).withColumn("_hit", F.lit(True))
+    return wanted.drop("nxt").join(hits, keys, "left").withColumn("colliding", F.coalesce("_hit", F.lit(False))).drop("_hit")
 
 
-def collision_pairs(fleet: DataFrame, threshold: float = DEFAULT_THRESHOLD, span: tuple | None = None,
+def collision_pairs(fleet: DataFrame, threshold: float = DEFAULT_THRESHOLD,
                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Every (flagged report, other boat within range) pair with the distance."""
-    rows = fleet if "nxt" in fleet.columns else materialize(validity(fleet, bucket_seconds))
-    return matches(rows, threshold, span, bucket_seconds)
+    return matches(fleet if "nxt" in fleet.columns else materialize(validity(fleet, bucket_seconds)), threshold)
 
 
 def nearest_distance(fleet: DataFrame, first_radius: float = DEFAULT_THRESHOLD, growth: float = 4.0,
@@ -181,18 +119,17 @@ def nearest_distance(fleet: DataFrame, first_radius: float = DEFAULT_THRESHOLD,
     round is materialised with ``checkpoint`` so lineage stays short.
     """
     base = fleet if "nxt" in fleet.columns else materialize(validity(fleet, bucket_seconds))
-    span = time_span(base)
     ext = base.where(is_finite(F.col("x")) & is_finite(F.col("y"))).agg(
         (F.max("x") - F.min("x")).alias("w"), (F.max("y") - F.min("y")).alias("h")).first()
     keys = ["topic", "partition", "offset"]
     results = None
-    if span[0] is not None and ext["w"] is not None:
+    if ext["w"] is not None:
         extent = max(float(ext["w"]), float(ext["h"]), first_radius)
         radius = float(first_radius)
-        todo = base.withColumn("_open", F.lit(True))
+        todo = base
         while True:
             last_round = radius > 1.5 * extent or radius == sys.float_info.max
-            hits = matches(todo, radius, span, bucket_seconds, probe_col="_open")
+            hits = matches(base, radius, todo)
             best = hits.groupBy(*keys).agg(
                 F.min(F.struct("distance", "other_name")).alias("_best"))
             best = best.select(*keys, F.col("_best.other_name").alias("nearest_name"),
@@ -201,9 +138,8 @@ def nearest_distance(fleet: DataFrame, first_radius: float = DEFAULT_THRESHOLD,
             if last_round:
                 break
             done = best.select(*keys)
-            todo = todo.join(done.withColumn("_done", F.lit(True)), keys, "left") \
-                .withColumn("_open", F.col("_open") & F.col("_done").isNull()).drop("_done").checkpoint()
-            if todo.where("_open").limit(1).count() == 0:
+            todo = todo.join(done, keys, "left_anti").checkpoint()
+            if todo.limit(1).count() == 0:
                 break
             radius = min(radius * growth, 1.6 * extent, sys.float_info.max)
             growth *= growth

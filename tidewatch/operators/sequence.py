@@ -118,3 +118,16 @@ def running_max(df: DataFrame, keys: Sequence[str], order: str, value: Column, b
     best = F.when(F.col("_min").isNull(), F.col("_mfrom")).when(F.col("_mfrom").isNull(), F.col("_min")) \
         .otherwise(F.greatest("_min", "_mfrom"))
     return joined.withColumn(out, best).drop("_mb", "_mv", "_min", "_mfrom")
+
+
+def running_sum(df: DataFrame, keys: Sequence[str], order: str, value: Column, bucket: Column, out: str) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the key's rows up to and including this one, by the same two steps."""
+    keys = list(keys)
+    tmp = df.withColumn("_sb", bucket).withColumn("_sv", value)
+    inside = Window.partitionBy(*keys, "_sb").orderBy(*_sort_keys(df, order)).rowsBetween(Window.unboundedPreceding, 0)
+    tmp = tmp.withColumn("_sin", F.sum("_sv").over(inside))
+    across = Window.partitionBy(*keys).orderBy("_sb").rowsBetween(Window.unboundedPreceding, -1)
+    before = tmp.groupBy(*keys, "_sb").agg(F.sum("_sv").alias("_sum"))
+    before = before.select(*keys, "_sb", F.sum("_sum").over(across).alias("_sfrom"))
+    joined = tmp.join(before, on=[*keys, "_sb"], how="left")
+    return joined.withColumn(out, F.col("_sin") + F.coalesce("_sfrom", F.lit(0))).drop("_sb", "_sv", "_sin", "_sfrom")

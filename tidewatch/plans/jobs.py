@@ -190,15 +190,16 @@ def project_positions(spark, folder, horizons: Sequence[float] = kinematics.DEFA
 
 # ---------------------------------------------------------------- the fleet job and collisions
 
-def enriched_fleet(spark, folder) -> tuple[DataFrame, tuple]:
-    """The merged fleet rows with their own and the boat's next arrival, written once, and their broker-time span."""
-    rows = materialize(proximity.validity(kinematics.with_arrival(_union(spark, folder))))
-    return rows, proximity.time_span(rows)
+def enriched_fleet(spark, folder) -> DataFrame:
+    """The merged fleet rows with their own and the boat's next arrival, written once.
+
+    They are also written before the next arrivals are looked up, which reads them twice and would decode them again.
+    """
+    return materialize(proximity.validity(materialize(kinematics.with_arrival(_union(spark, folder)))))
 
 
 def _flagged(spark, folder, threshold: float) -> DataFrame:
-    rows, span = enriched_fleet(spark, folder)
-    return proximity.flag_collisions(rows, threshold, span)
+    return proximity.flag_collisions(enriched_fleet(spark, folder), threshold)
 
 
 def fleet_enrich_batch(spark, folder, threshold: float = proximity.DEFAULT_THRESHOLD):
@@ -214,25 +215,21 @@ def run_fleet_enrich_batch(spark, folder, output_path: str, threshold: float = p
 
 def flag_collisions(spark, folder, threshold: float = proximity.DEFAULT_THRESHOLD):
     boats = materialize(kinematics.with_arrival(ingest.ingest_boats(boat_feed(spark, folder))))
-    span = proximity.time_span(boats)
-    out = proximity.flag_collisions(boats.drop("colliding"), threshold, span)
+    out = proximity.flag_collisions(boats.drop("colliding"), threshold)
     return out.select("topic", "partition", "offset", "name", "x", "y", "t", "colliding")
 
 
 def collision_pairs(spark, folder, threshold: float = proximity.DEFAULT_THRESHOLD):
-    rows, span = enriched_fleet(spark, folder)
-    return proximity.collision_pairs(rows, threshold, span)
+    return proximity.collision_pairs(enriched_fleet(spark, folder), threshold)
 
 
 def nearest_distance(spark, folder):
-    rows, _ = enriched_fleet(spark, folder)
-    return proximity.nearest_distance(rows)
+    return proximity.nearest_distance(enriched_fleet(spark, folder))
 
 
 def fleet_density_grid(spark, folder):
     """Flagship rows per collision-grid cell (10 units) and UTC hour, with distinct boats."""
-    rows, _ = enriched_fleet(spark, folder)
-    return proximity.density_grid(rows)
+    return proximity.density_grid(enriched_fleet(spark, folder))
 
 
 def colliding_boats_now(spark, folder, threshold: float = proximity.DEFAULT_THRESHOLD):

@@ -72,8 +72,7 @@ def _collision_step(spark, batch_rows: DataFrame, root: str, batch_id: int,
         rows = kept.select(*cols).withColumn("_probe", F.lit(False)).unionByName(
             rows, allowMissingColumns=True)
     rows = materialize(rows)
-    span = proximity.time_span(rows.where("_probe"))
-    flagged = proximity.flag_collisions(rows, threshold, span, probe_col="_probe")
+    flagged = proximity.flag_collisions(rows, threshold, probe_col="_probe")
     latest = last_per_key(rows.select(*cols), ["name"], "arr")
     state.write_version(latest.select(*cols), f"{root}/positions", batch_id)
     return flagged.drop("_probe")
