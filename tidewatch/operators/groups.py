@@ -1,7 +1,6 @@
 """Relations over the fleet's final state: projected close pairs and groups of nearby boats.
 
-The final state holds one row per boat, so a grid self-join (3x3 cells of the
-threshold's size) bounds the pairs by local density.
+The final state holds one row per boat, so a grid self-join bounds the pairs by local density.
 """
 
 from __future__ import annotations
@@ -16,24 +15,18 @@ from tidewatch.functions.vector import distance, is_finite
 from tidewatch.operators.proximity import grid_cell
 from tidewatch.session import checkpoint_dir
 
-_NEIGHBOURS = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
-
-
-def _cells(df: DataFrame, size: float) -> DataFrame:
-    return df.withColumn("cx", grid_cell(F.col("x"), size)).withColumn("cy", grid_cell(F.col("y"), size))
-
-
 def close_pairs(points: DataFrame, threshold: float, extra_keys: Sequence[str] = ()) -> DataFrame:
-    """Unordered pairs (name_a < name_b) of points closer than ``threshold``, per ``extra_keys``."""
-    keys = list(extra_keys)
-    pts = _cells(points.where(is_finite(F.col("x")) & is_finite(F.col("y"))), threshold)
-    home = pts.select(*keys, "cx", "cy", F.col("name").alias("name_a"), F.col("x").alias("xa"),
-                      F.col("y").alias("ya"))
-    shifts = F.explode(F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
-                                 for dx, dy in _NEIGHBOURS])).alias("d")
-    around = pts.select("*", shifts).select(
-        *keys, (F.col("cx") + F.col("d.dx")).alias("cx"), (F.col("cy") + F.col("d.dy")).alias("cy"),
-        F.col("name").alias("name_b"), F.col("x").alias("xb"), F.col("y").alias("yb"))
+    """Unordered pairs (name_a < name_b) of points closer than ``threshold``, per ``extra_keys``.
+
+    Cells are four times the threshold wide, so the square around a point touches two cells on average.
+    """
+    keys, size = list(extra_keys), 4 * threshold
+    pts = points.where(is_finite(F.col("x")) & is_finite(F.col("y")))
+    home = pts.select(*keys, grid_cell(F.col("x"), size).alias("cx"), grid_cell(F.col("y"), size).alias("cy"),
+                      F.col("name").alias("name_a"), F.col("x").alias("xa"), F.col("y").alias("ya"))
+    cells = lambda c: F.explode(F.sequence(grid_cell(F.col(c) - threshold, size), grid_cell(F.col(c) + threshold, size)))
+    around = pts.select(*keys, "name", "x", "y", cells("x").alias("cx")).select(
+        *keys, "cx", cells("y").alias("cy"), F.col("name").alias("name_b"), F.col("x").alias("xb"), F.col("y").alias("yb"))
     pairs = home.join(around, [*keys, "cx", "cy"]).where(F.col("name_a") < F.col("name_b"))
     d = distance(F.col("xa"), F.col("ya"), F.col("xb"), F.col("yb"))
     return pairs.select(*keys, "name_a", "name_b", d.alias("distance")).where(F.col("distance") < F.lit(threshold))

@@ -17,9 +17,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.operators import bridge, export, fleet, ingest, kinematics, monitor, names, proximity, voyages
+from tidewatch.operators import bridge, courses, encounters, export, fleet, ingest, kinematics, monitor, names, proximity, voyages
 from tidewatch.operators.ingest import BOAT_FIELDS, SAILBOAT_FIELDS, SPEEDBOAT_FIELDS
-from tidewatch.schemas import BOAT_TOPIC, DETECTION_TOPIC, ENRICHED_COLUMNS
+from tidewatch.schemas import BOAT_TOPIC, DETECTION_TOPIC, ENRICHED_COLUMNS, MESSAGE_KEY
 from tidewatch.session import checkpoint_dir, materialize
 from tidewatch.sources import landed
 
@@ -227,6 +227,39 @@ def nearest_distance(spark, folder):
     return proximity.nearest_distance(enriched_fleet(spark, folder))
 
 
+def _new_folder(spark, kind: str) -> str:
+    return f"{checkpoint_dir(spark)}/{kind}-{uuid.uuid4()}"
+
+
+def collision_course_warnings(spark, folder, output_path: str | None = None, threshold: float = proximity.DEFAULT_THRESHOLD,
+                              horizon: float = courses.HORIZON_SECONDS):
+    """Which reports put a boat on course for another one, which comes first, and in how many seconds.
+
+    Every row is also published as a detection keyed by name, in ``output_path`` or else a new folder below the shared one.
+    """
+    rows = materialize(courses.course_warnings(enriched_fleet(spark, folder), threshold, horizon))
+    records = export.detection_records(rows.withColumn("obliterated", F.lit(False)))
+    export.as_messages(records, DETECTION_TOPIC).write.mode("errorifexists").parquet(output_path or _new_folder(spark, "detections"))
+    return rows.select(*MESSAGE_KEY, "name", "collision_warning", "other_name", "seconds")
+
+
+def collision_episodes(spark, folder, threshold: float = proximity.DEFAULT_THRESHOLD):
+    """Per pair of boats, the stretches of broker time in which each kept the other within range."""
+    return courses.collision_episodes(enriched_fleet(spark, folder), threshold)
+
+
+def warning_outcomes(spark, folder, threshold: float = proximity.DEFAULT_THRESHOLD, horizon: float = courses.HORIZON_SECONDS):
+    """Per alarm of a pair of boats, whether they then came within range, and how long after the warning."""
+    return courses.warning_outcomes(enriched_fleet(spark, folder), threshold, horizon)
+
+
+def boat_encounters(spark, folder, threshold: float = proximity.DEFAULT_THRESHOLD):
+    """Pairs of boats that were within range at common instants of the boats' clock."""
+    cols = ["topic", "partition", "offset", "ts", "name", "x", "y", "t"]
+    fixes = _speed(spark, folder).select(*cols).unionByName(_sail(spark, folder).select(*cols))
+    return encounters.boat_encounters(kinematics.with_arrival(fixes), threshold)
+
+
 def fleet_density_grid(spark, folder):
     """Flagship rows per collision-grid cell (10 units) and UTC hour, with distinct boats."""
     return proximity.density_grid(enriched_fleet(spark, folder))
@@ -280,8 +313,7 @@ def fleet_history_intervals(spark, folder):
 
 def fleet_state_upsert(spark, folder, state_path: str | None = None):
     """The fleet table after upserting every day of the feed; without a path it starts a new table."""
-    path = state_path or f"{checkpoint_dir(spark)}/fleet-{uuid.uuid4()}"
-    return fleet.fleet_state_upsert(boat_feed(spark, folder), path)
+    return fleet.fleet_state_upsert(boat_feed(spark, folder), state_path or _new_folder(spark, "fleet"))
 
 
 def classify_status(spark, folder):
