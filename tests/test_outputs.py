@@ -65,12 +65,6 @@ def test_filters_see_numbers_and_texts(spark):
     assert {r.offset: r.result.removesuffix(".0") for r in rows} == {0: "7", 1: "a 'b'", 3: '{"x":1}'}
 
 
-def test_lines_carry_the_latest_reading(spark):
-    messages = landed_rows(spark, [(t, None) for t in ("a", "7.", "-1", "", "{}", "b `$", "007.5", "c")])
-    rows = monitor.filter_with_state(messages, bucket_seconds=2).collect()
-    assert {r.offset: (r.line, r.reading) for r in rows} == {0: ("a", None), 2: ("-1", 7.0), 5: ("b `$", 7.0), 7: ("c", 7.5)}
-
-
 def test_envelope_modes_and_missing_headers(spark):
     no_headers = F.array().cast("array<struct<key:string,value:binary>>")
     messages = landed_rows(spark, [('say "hi"', "k")]).withColumn("headers", no_headers)

@@ -239,31 +239,6 @@ def stateful_filter_map(messages: DataFrame, field_name: str = "level", bucket_s
     return rows.where(F.col("g").isNull() | (F.col("level") > F.col("g"))).select(*MESSAGE_KEY, "level")
 
 
-def number_reading(kind: Column, text: Column) -> Column:
-    """Default state of a user program: the value of a number payload."""
-    return F.when(kind == "number", text.try_cast("double"))
-
-
-def text_line(kind: Column, text: Column) -> Column:
-    """Default result of a user program: a text payload, unchanged."""
-    return F.when((kind == "text") & (text != ""), text)
-
-
-def filter_with_state(messages: DataFrame, remember: Callable[[Column, Column], Column] = number_reading,
-                      result: Callable[[Column, Column], Column] = text_line, bucket_seconds: int = HOUR) -> DataFrame:
-    """A user program with a running state per topic: ``line``, its result, and ``reading``, the state at that message.
-
-    Both functions see the payload's kind and text. The state is the latest value of ``remember`` that isn't null among
-    the topic's earlier messages; messages whose ``result`` is null give no row.
-    """
-    staged = with_payload(messages.select(*MESSAGE_KEY, "timestamp", "value"))
-    seen = staged.select(*MESSAGE_KEY, "timestamp", result(F.col("kind"), F.col("_text")).alias("line"),
-                         remember(F.col("kind"), F.col("_text")).alias("_state"))
-    rows = distinct_messages(seen).where("line is not null or _state is not null").withColumn("arr", arrival())
-    rows = carry(rows, ["topic"], "arr", F.col("_state"), time_bucket(F.col("timestamp"), bucket_seconds), "reading")
-    return rows.where("line is not null").select(*MESSAGE_KEY, "line", "reading")
-
-
 # ---------------------------------------------------------------- stacks and archives
 
 def _utc_floor(ts: str, seconds: int) -> Column:

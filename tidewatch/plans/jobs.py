@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.operators import bridge, courses, encounters, export, fleet, ingest, kinematics, monitor, names, proximity, voyages
+from tidewatch.operators import bridge, courses, encounters, export, fleet, ingest, kinematics, monitor, names, programs, proximity, voyages
 from tidewatch.operators.ingest import BOAT_FIELDS, SAILBOAT_FIELDS, SPEEDBOAT_FIELDS
 from tidewatch.schemas import BOAT_TOPIC, DETECTION_TOPIC, ENRICHED_COLUMNS, MESSAGE_KEY
 from tidewatch.session import checkpoint_dir, materialize
@@ -484,9 +484,9 @@ def run_topic_bridge_relay(spark, folder, output_path: str, topics: Sequence[str
     topic_bridge_relay(spark, folder, topics).select("envelope").write.mode("errorifexists").text(output_path)
 
 
-def log_lines_with_reading(spark, folder):
-    """Text lines of every topic with the latest number that the topic had sent before."""
-    return monitor.filter_with_state(topic_traffic(spark, folder))
+def log_lines_with_reading(spark, folder, program: programs.Program = programs.LINES_WITH_READING):
+    """The results of a user program over every topic; by default text lines with the latest number that the topic had sent before."""
+    return programs.run_program(topic_traffic(spark, folder), program)
 
 
 def topic_inspector_session(spark, folder, topics: Sequence[str] | None = None, n: int = 10):
