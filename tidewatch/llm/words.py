@@ -28,13 +28,26 @@ _letters = ((_lower >= 97) & (_lower <= 122)) | ((_bytes >= 48) & (_bytes <= 57)
 #: Words of a-z, 0-9 and everything beyond ASCII, with A-Z lower-cased.
 ALPHANUMERIC_LOWER = np.where(_letters, _lower + 1, 0)
 
+LONG = 512
+_PRIME, _PRIME_BASE = (1 << 31) - 1, 1_220_703_125
+
 _powers = np.ones(1, dtype=np.uint64)
 _inverses = np.ones(1, dtype=np.uint64)
+_prime_powers = np.ones(1, dtype=np.uint64)
+_prime_inverses = np.ones(1, dtype=np.uint64)
+
+
+def _prime_cycle(base: int, size: int) -> np.ndarray:
+    """Powers of base modulo _PRIME, each half from the one before."""
+    powers = np.ones(1, dtype=np.uint64)
+    while len(powers) < size:
+        powers = np.concatenate((powers, powers * np.uint64(pow(base, len(powers), _PRIME)) % np.uint64(_PRIME)))
+    return powers[:size]
 
 
 def _grow(n: int) -> None:
-    """Powers of the hash base and of its inverse modulo 2**64, up to n."""
-    global _powers, _inverses
+    """Powers of the hash bases and of their inverses, modulo 2**64 and modulo _PRIME, up to n."""
+    global _powers, _inverses, _prime_powers, _prime_inverses
     if len(_powers) < n:
         size = max(n, 2 * len(_powers), SLICE_BYTES + 1)
         steps = np.full(size, _BASE, dtype=np.uint64)
@@ -42,6 +55,13 @@ def _grow(n: int) -> None:
         _powers = np.cumprod(steps, dtype=np.uint64)
         steps[1:] = pow(_BASE, -1, 1 << 64)
         _inverses = np.cumprod(steps, dtype=np.uint64)
+        _prime_powers = _prime_cycle(_PRIME_BASE, size)
+        _prime_inverses = _prime_cycle(pow(_PRIME_BASE, -1, _PRIME), size)
+
+
+def _fold(values: np.ndarray) -> np.ndarray:
+    """Smaller numbers, equal modulo _PRIME: below 2**34, and below 2**31 + 8 the second time."""
+    return (values & np.uint64(_PRIME)) + (values >> np.uint64(31))
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -52,11 +72,22 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def range_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash of codes[start:end] for each pair; equal ranges hash alike wherever they lie."""
-    _grow(len(codes) + 1)
-    sums = np.zeros(len(codes) + 1, dtype=np.uint64)
-    np.cumsum(codes * _powers[: len(codes)], out=sums[1:], dtype=np.uint64)
-    return mix((sums[ends] - sums[starts]) * _inverses[starts] + (ends - starts).astype(np.uint64))
+    """Hash of codes[start:end] for each pair; equal ranges hash alike wherever they lie.
+
+    Modulo 2**64 alone, some texts of two letters hash alike for every base. They have 1,024 letters at least, so LONG ranges get a
+    second polynomial, modulo a prime.
+    """
+    n = len(codes)
+    _grow(n + 1)
+    sums = np.zeros(n + 1, dtype=np.uint64)
+    np.cumsum(codes * _powers[:n], out=sums[1:], dtype=np.uint64)
+    hashes = (sums[ends] - sums[starts]) * _inverses[starts] + (ends - starts).astype(np.uint64)
+    long = np.flatnonzero(ends - starts >= LONG)
+    if len(long):
+        starts, ends = starts[long], ends[long]
+        np.cumsum(_fold(_fold(_fold(codes)) * _prime_powers[:n]), out=sums[1:], dtype=np.uint64)  # no overflow below 2**31 codes
+        hashes[long] ^= mix(_fold(_fold(sums[ends] - sums[starts])) * _prime_inverses[starts] % np.uint64(_PRIME))
+    return mix(hashes)
 
 
 def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
