@@ -44,3 +44,9 @@ def test_columns(spark):
     rows = encode_texts(docs, tokenizer_json()).collect()
     assert [(r.doc_id, r.other, r.decoded) for r in rows] == [(1, "x", "the</w> cat</w> .</w>"), (None, None, "")]
     assert encode_texts(docs.limit(0), tokenizer_json()).count() == 0
+
+
+def test_columns_named_like_the_result_are_replaced(spark):
+    docs = spark.createDataFrame([(1, "one two", "x", 5), (2, None, "y", 6)], "doc_id long, text string, ids string, decoded int")
+    rows = encode_texts(docs, tokenizer_json()).collect()
+    assert {r.doc_id: (r.ids[:1], bool(r.decoded)) for r in rows} == {1: (rows[0].ids[:1] or rows[1].ids[:1], True), 2: ([], False)} and rows[0].__fields__ == ["doc_id", "ids", "decoded"]

@@ -1,17 +1,18 @@
 """BPE encoding and decoding with reuse of chunks that documents share.
 
 A text is cut where its content says so: before the white space that follows a word. Each chunk is known by its rolling
-hash and encoded once per Python worker, however many documents hold it. Not every tokenizer allows every cut, so each
+hash and encoded once per Python worker, which keeps its chunks from task to task, however many documents hold it. Not every tokenizer allows every cut, so each
 kind of join is tried: both sides are encoded apart and together. If the two ways disagree, texts with such a join are
 repaired by encoding them whole. The result equals encoding every text whole.
 
-Nulls are encoded like empty texts. A worker keeps at most MAX_CHUNKS encoded chunks.
+Nulls are encoded like empty texts. A worker keeps at most MAX_CHUNKS encoded chunks and then starts over.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -22,7 +23,7 @@ from tokenizers import Tokenizer
 
 from tidewatch.llm.words import SPACED, range_hashes, slices, split_words
 
-MAX_CHUNKS = 400_000
+MAX_CHUNKS = 2_000_000
 #: Bytes on either side of a cut that tell kinds of joins apart, and bytes that are encoded to try one.
 EDGE, REACH = 2, 24
 
@@ -45,20 +46,23 @@ class ChunkEncoder:
         self._clear()
 
     def _clear(self) -> None:
-        self.slots: dict[int, int] = {}
+        self.keys = np.empty(0, dtype=np.uint64)  # sorted hashes of the chunks, and the slot of each
+        self.slots = np.empty(0, dtype=np.int32)
         self.ids = np.empty(1 << 16, dtype=np.int32)
         self.ends = np.zeros(1, dtype=np.int64)  # slot i holds ids[ends[i]:ends[i + 1]]
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _store(self, keys: list[int], ids: list[list[int]]) -> None:
+    def _store(self, places: np.ndarray, keys: np.ndarray, ids: list[list[int]]) -> None:
+        """Adds sorted new keys, which belong before ``places`` in the known ones."""
         ends = self.ends[-1] + np.cumsum(np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)))
         while len(ids) and ends[-1] > len(self.ids):
             self.ids = np.concatenate((self.ids, np.empty_like(self.ids)))
         if len(ids):
             self.ids[self.ends[-1] : ends[-1]] = np.fromiter(chain.from_iterable(ids), dtype=np.int32)
-        self.slots.update(zip(keys, range(len(self.slots), len(self.slots) + len(keys))))
+        self.slots = np.insert(self.slots, places, np.arange(len(self.slots), len(self.slots) + len(keys), dtype=np.int32))
+        self.keys = np.insert(self.keys, places, keys)
         self.ends = np.concatenate((self.ends, ends))
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -66,23 +70,32 @@ class ChunkEncoder:
         words = split_words(column, SPACED)
         last = np.zeros(len(words.ends) + 1, dtype=bool)
         last[words.first[1:] - 1] = True  # without words, the mark falls on another text's last word or on the spare place
-        cuts = np.union1d(words.offsets, words.ends[~last[:-1]])
+        cuts = np.sort(np.concatenate((words.offsets, words.ends[~last[:-1]])), kind="stable")  # two sorted runs
+        cuts = cuts[np.diff(cuts, prepend=-1) > 0]
         hashes = range_hashes(words.raw.astype(np.uint64) + 1, cuts[:-1], cuts[1:])
         first = np.searchsorted(cuts, words.offsets)
-        distinct, at, place = np.unique(hashes, return_index=True, return_inverse=True)
-        keys = distinct.tolist()
-        if len(self.slots) + len(keys) > MAX_CHUNKS:
+        order = np.argsort(hashes, kind="stable")
+        new = np.diff(hashes[order], prepend=~hashes[order[:1]]) != 0
+        keys, at = hashes[order][new], order[new]
+        place = np.empty(len(order), dtype=np.int64)
+        place[order] = np.cumsum(new) - 1
+        if len(self.keys) + len(keys) > MAX_CHUNKS:
             self._clear()
-        new = [(k, i) for k, i in zip(keys, at.tolist()) if k not in self.slots]
+        spots = np.searchsorted(self.keys, keys)
+        missing = np.ones(len(keys), dtype=bool)
+        inside = spots < len(self.keys)
+        missing[inside] = self.keys[spots[inside]] != keys[inside]
         data, edges = words.raw.tobytes(), cuts.tolist()
-        self._store([k for k, _ in new], self._encode([data[edges[i] : edges[i + 1]].decode() for _, i in new]))
+        self._store(spots[missing], keys[missing], self._encode([data[edges[i] : edges[i + 1]].decode() for i in at[missing].tolist()]))
 
-        slots = np.fromiter(map(self.slots.__getitem__, keys), dtype=np.int64, count=len(keys))[place]
+        slots = self.slots[np.searchsorted(self.keys, keys)][place]
         begins, sizes = self.ends[slots], self.ends[slots + 1] - self.ends[slots]
         ends = np.concatenate(([0], np.cumsum(sizes)))
         ids = self.ids[np.repeat(begins - ends[:-1], sizes) + np.arange(ends[-1])]
         offsets = ends[first]
-        inner = np.setdiff1d(np.arange(len(cuts) - 1), first)  # chunks that follow another of their text
+        inner = np.ones(len(cuts), dtype=bool)
+        inner[first] = inner[-1] = False
+        inner = np.flatnonzero(inner)  # chunks that follow another of their text
         bad = inner[~self._safe(words.raw, cuts[inner])]
         if len(bad):
             parts = np.split(ids, offsets[1:-1])
@@ -112,20 +125,27 @@ def _whole(raw: np.ndarray) -> str:
     return raw.tobytes().decode(errors="ignore")
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(definition: str) -> ChunkEncoder:
+    """This process's encoder, with the chunks that earlier tasks have encoded."""
+    return ChunkEncoder(definition)
+
+
 def encode_texts(docs: DataFrame, definition: str) -> DataFrame:
-    """``docs`` with ``ids`` (token ids of the whole text) and ``decoded`` (those ids decoded again) in place of the text."""
+    """``docs`` with ``ids`` (token ids of the whole text) and ``decoded`` (those ids decoded again) in place of the text and of any
+    columns of these names."""
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(shared.value)
+        encoder = worker_encoder(shared.value)
         for batch in slices(batches):
             ids, offsets = encoder.encode(batch["text"])
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
             flat, edges = ids.tolist(), offsets.tolist()
             decoded = encoder.tokenizer.decode_batch([flat[a:b] for a, b in zip(edges, edges[1:])], skip_special_tokens=False)
-            others = batch.drop_columns(["text"])
+            others = batch.select(kept)
             yield pa.RecordBatch.from_arrays([*others.columns, lists, pa.array(decoded, pa.string())],
                                              names=[*others.schema.names, "ids", "decoded"])
 
-    others = [f for f in docs.schema if f.name != "text"]
-    return docs.mapInArrow(encode, T.StructType([*others, *T.StructType.fromDDL("ids array<int>, decoded string")]))
+    kept = [c for c in docs.columns if c not in ("text", "ids", "decoded")]
+    return docs.select(*kept, "text").mapInArrow(encode, T.StructType([*(docs.schema[c] for c in kept), *T.StructType.fromDDL("ids array<int>, decoded string")]))
