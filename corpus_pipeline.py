@@ -31,7 +31,7 @@ def select_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one document of each group of near-duplicates."""
-    return keep_one_of_each(docs)
+    return keep_one_of_each(docs, percent=80)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

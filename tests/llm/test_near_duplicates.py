@@ -85,3 +85,12 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     random.Random(2).shuffle(links)
     labels = dict(components(spark.createDataFrame(links, "a long, b long")).collect())
     assert labels == {**{i: 0 for i in range(201)}, **{1000 + i: 1000 for i in range(200)}}
+
+
+def test_very_long_texts_just_below_the_threshold_stay_apart(spark):
+    """Sets of 200,000 shingles each, of which one too few is shared; a third text shares enough with the first."""
+    shared = [f"s{i}" for i in range(183_787)]
+    own = lambda name, n: " ".join(shared + [f"{name}{i}" for i in range(n)])
+    docs = spark.createDataFrame([(1, own("a", 16_217)), (2, own("b", 16_217)), (3, own("a", 16_217) + " z")], "doc_id long, text string")
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs).collect()} == {1: (200_000, 1), 2: (200_000, 2), 3: (200_001, 1)}
+    assert {r.component_id for r in near_duplicates(docs, percent=80).collect()} == {1}

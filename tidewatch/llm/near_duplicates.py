@@ -9,7 +9,7 @@ bucket mates. First, each member meets one member chosen per bucket: the likelih
 similarity, pairs far below the threshold are left out, and the others are confirmed on full sets. Links are joined into
 components. Second, members outside the main component of a bucket are compared with the rest of it, in bounded blocks.
 
-With 24 bands of 5 registers, a pair at the threshold shares no bucket once in a million times.
+With 24 bands of 5 registers, a pair with a similarity of 85 % shares no bucket once in a million times; at 80 %, once in 14,000.
 
 Nulls and texts without words have an empty set and are linked with nothing.
 """
@@ -36,6 +36,8 @@ REGISTERS = BANDS * ROWS
 MARGIN = 0.2
 #: Sets on either side of a block of comparisons, and shingles compared at once.
 BLOCK, _COLUMNS = 1000, 2048
+#: Shingles that the sets on either side of a block hold together, on average.
+BLOCK_SHINGLES = 1_000_000
 _BASE, _RATE, _TOP = 1.001, 20.0, (1 << 16) - 1  # scale, rate and largest value of registers
 _random = np.random.RandomState(20)
 _FACTORS = _random.randint(0, 1 << 31, REGISTERS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -99,42 +101,42 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "text_key", "n_shingles", "key", "registers", "buckets"])
 
 
-def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs whose sketches don't rule out a link."""
-    for batch in batches:
-        if batch.num_rows:
-            one, other = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint16).reshape(-1, REGISTERS) for c in ("ra", "rb"))
-            estimate = similarity(one, other, np.asarray(batch["na"]), np.asarray(batch["nb"]))
-            yield batch.select(["a", "b"]).filter(pa.array(estimate >= PERCENT / 100 - MARGIN))
+def _links(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of class keys whose full sets are similar enough."""
 
+    def likely_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pairs whose sketches don't rule out a link."""
+        for batch in batches:
+            if batch.num_rows:
+                one, other = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint16).reshape(-1, REGISTERS) for c in ("ra", "rb"))
+                estimate = similarity(one, other, np.asarray(batch["na"]), np.asarray(batch["nb"]))
+                yield batch.select(["a", "b"]).filter(pa.array(estimate >= percent / 100 - MARGIN))
 
-def _links(pairs: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) of class keys whose full sets are similar enough."""
     side = lambda k: classes.select(F.col("key").alias(k), F.col("registers").alias(f"r{k}"), F.col("n_shingles").alias(f"n{k}"))
-    sized = pairs.join(side("a"), "a").join(side("b"), "b").where(f"100 * least(na, nb) >= {PERCENT} * greatest(na, nb)")
-    likely = sized.mapInArrow(_likely, "a binary, b binary")
+    sized = pairs.join(side("a"), "a").join(side("b"), "b").where(f"100 * least(na, nb) >= {percent} * greatest(na, nb)")
+    likely = sized.mapInArrow(likely_pairs, "a binary, b binary")
     full = lambda k: sets.select(F.col("key").alias(k), F.col("items").alias(f"s{k}"))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             same = []
             for one, other in zip(batch["sa"], batch["sb"]):
-                one, other = (np.frombuffer(x.as_buffer(), np.uint32) for x in (one, other))
+                one, other = (np.frombuffer(x.as_buffer(), np.uint64) for x in (one, other))
                 both = len(one) + len(other) - len(np.union1d(one, other))
-                same.append(100 * both >= PERCENT * (len(one) + len(other) - both))
+                same.append(100 * both >= percent * (len(one) + len(other) - both))
             yield batch.select(["a", "b"]).filter(pa.array(same, pa.bool_()))
 
     return materialize(likely.join(full("a"), "a").join(full("b"), "b").mapInArrow(verify, "a binary, b binary"))
 
 
-def _compare(group: pa.Table) -> pa.Table:
+def _compare(group: pa.Table, percent: int) -> pa.Table:
     """Labels (a, b) that a block of members apart from the main component links, directly or through each other.
 
     Intersections are counted for all pairs at once, as a product of membership matrices.
     """
     apart = np.asarray(group["apart"])
     codes, labels = np.unique(np.array(group["label"].to_pylist(), dtype=object), return_inverse=True)
-    sets = [np.frombuffer(x, np.uint32) for x in group["items"].to_pylist()]
+    sets = [np.frombuffer(x, np.uint64) for x in group["items"].to_pylist()]
     sizes = np.fromiter(map(len, sets), np.int64)
     owner = np.repeat(np.arange(len(sets)), sizes)
     vocabulary, item = np.unique(np.concatenate(sets), return_inverse=True)
@@ -150,7 +152,7 @@ def _compare(group: pa.Table) -> pa.Table:
         member[row[a:b], column[a:b] - first] = 1
         both += member[apart] @ member[~apart].T
     union = sizes[apart][:, None] + sizes[~apart][None, :] - both
-    one, other = np.nonzero((100 * both >= PERCENT * union) & (labels[apart][:, None] != labels[~apart][None, :]))
+    one, other = np.nonzero((100 * both >= percent * union) & (labels[apart][:, None] != labels[~apart][None, :]))
     pairs = np.unique(np.stack([labels[apart][one], labels[~apart][other]], axis=1), axis=0)
     root = list(range(len(codes)))
 
@@ -167,25 +169,26 @@ def _compare(group: pa.Table) -> pa.Table:
     return pa.table([pa.array([p[i] for p in kept], pa.binary()) for i in (0, 1)], names=["a", "b"])
 
 
-def _late_links(named: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links between bucket mates (bucket, key, label) that still carry different labels.
+def _late_links(named: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between bucket mates (bucket, key, n_shingles, label) that still carry different labels.
 
     Members outside their bucket's main component are compared with all members of the bucket, in blocks of at most about
-    BLOCK by BLOCK sets, so no task grows with a bucket. Only links that join components leave a task.
+    BLOCK by BLOCK sets or BLOCK_SHINGLES shingles on either side, so no task grows with a bucket. Only links that join components leave a task.
     """
-    main = named.groupBy("bucket", "label").count().groupBy("bucket").agg(
-        F.max_by("label", F.struct("count", "label")).alias("main"), F.count("*").alias("labels"),
-        F.sum("count").alias("size"), F.max("count").alias("largest")).where("labels > 1")
-    split = named.join(main, "bucket").withColumn("rows", F.ceil((F.col("size") - F.col("largest")) / BLOCK)) \
-        .withColumn("columns", F.ceil(F.col("size") / BLOCK))
+    sizes = named.groupBy("bucket", "label").agg(F.struct(F.count("*").alias("count"), "label", F.sum("n_shingles").alias("shingles")).alias("part"))
+    main = sizes.groupBy("bucket").agg(F.max("part").alias("main"), F.count("*").alias("labels"), F.sum("part.count").alias("size"),
+                                       F.sum("part.shingles").alias("shingles")).where("labels > 1")
+    parts = lambda size, shingles: F.greatest(F.ceil(size / BLOCK), F.ceil(shingles / BLOCK_SHINGLES))
+    split = named.join(main, "bucket").withColumns({"rows": parts(F.col("size") - F.col("main.count"), F.col("shingles") - F.col("main.shingles")),
+                                                    "columns": parts(F.col("size"), F.col("shingles"))})
     own = lambda n: F.pmod(F.xxhash64("key"), F.col(n)).alias("own")
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1)).alias("every")
-    apart = split.where("label != main").select("bucket", "key", "label", F.lit(True).alias("apart"), own("rows"), every("columns")) \
+    apart = split.where("label != main.label").select("bucket", "key", "label", F.lit(True).alias("apart"), own("rows"), every("columns")) \
         .withColumnsRenamed({"own": "i", "every": "j"})
     mates = split.select("bucket", "key", "label", F.lit(False).alias("apart"), own("columns"), every("rows")) \
         .withColumnsRenamed({"own": "j", "every": "i"})
     blocks = apart.unionByName(mates).join(sets, "key").select("bucket", "i", "j", "apart", "label", "items")
-    return materialize(blocks.groupBy("bucket", "i", "j").applyInArrow(_compare, "a binary, b binary"))
+    return materialize(blocks.groupBy("bucket", "i", "j").applyInArrow(lambda group: _compare(group, percent), "a binary, b binary"))
 
 
 def _text_key() -> Column:
@@ -193,26 +196,22 @@ def _text_key() -> Column:
 
 
 def _full_sets(docs: DataFrame, classes: DataFrame) -> DataFrame:
-    """Key and sorted shingles of each class, computed again from the text that stands for it.
-
-    The upper half of a hash tells the shingles of two documents apart, and halves what is shuffled.
-    """
+    """Key and sorted shingles of each class, computed again from the text that stands for it."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             hashes, offsets = _shingles(batch["text"])
-            halves = (hashes >> np.uint64(32)).astype(np.uint32)
-            items = [halves[a:b].tobytes() for a, b in zip(offsets, offsets[1:])]
+            items = [hashes[a:b].tobytes() for a, b in zip(offsets, offsets[1:])]
             yield pa.RecordBatch.from_arrays([batch["key"], pa.array(items, pa.binary())], names=["key", "items"])
 
     texts = docs.select(_text_key(), "text").dropDuplicates(["text_key"])  # copies go before the shuffle
     return texts.join(classes.select("text_key", "key"), "text_key").mapInArrow(shingle, "key binary, items binary")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Per document: doc_id, text_key (a digest of the text), n_shingles, component_id and kept.
 
-    Documents are linked if their sets' intersection is at least PERCENT of their union. component_id is the smallest doc_id
+    Documents are linked if their sets' intersection is at least ``percent`` % of their union. component_id is the smallest doc_id
     that links lead to, the document's own included; kept marks the document with that id.
     """
     texts = docs.select("doc_id", _text_key(), "text")
@@ -220,17 +219,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "text_key binary, n_shingles long, key binary, registers binary, buckets array<long>")])))
     narrow = rows.select("doc_id", "text_key", "n_shingles", "key")
     classes = rows.where("key is not null").drop("doc_id").dropDuplicates(["key"])
-    members = classes.select("key", F.explode("buckets").alias("bucket"))
+    members = classes.select("key", "n_shingles", F.explode("buckets").alias("bucket"))
     chosen = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min_by("key", F.xxhash64("key", "bucket")).alias("chosen"))
-    members = materialize(members.join(chosen.where("size > 1"), "bucket").select("bucket", "key", "chosen"))
+    members = materialize(members.join(chosen.where("size > 1"), "bucket").select("bucket", "key", "n_shingles", "chosen"))
     live = materialize(classes.join(members.select("key").distinct(), "key", "left_semi").drop("buckets"))
     sets = materialize(_full_sets(docs, live))
 
     pair = (F.least("key", "chosen").alias("a"), F.greatest("key", "chosen").alias("b"))
-    links = _links(members.where("key != chosen").select(*pair).distinct(), live, sets)
+    links = _links(members.where("key != chosen").select(*pair).distinct(), live, sets, percent)
     labels = components(links)
-    named = members.join(labels, members.key == labels.node, "left").select("bucket", "key", F.coalesce("label", "key").alias("label"))
-    labels = components(links.unionByName(_late_links(named, sets)))
+    named = members.join(labels, members.key == labels.node, "left").select("bucket", "key", "n_shingles", F.coalesce("label", "key").alias("label"))
+    labels = components(links.unionByName(_late_links(named, sets, percent)))
 
     first = narrow.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("first")) \
         .join(labels.withColumnRenamed("node", "key"), "key", "left").withColumn("label", F.coalesce("label", "key"))
@@ -241,14 +240,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def keep_one_of_each(docs: DataFrame) -> DataFrame:
+def keep_one_of_each(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``docs`` with all columns and one document of each group of near-duplicates.
 
     Repeated rows of a document (equal doc_id and text) count as copies, so one row stays.
     """
     columns = [f"_{i}" for i in range(len(docs.columns))]
     doc_id, text = (columns[docs.columns.index(c)] for c in ("doc_id", "text"))
-    kept = near_duplicates(docs).where("kept").select("doc_id", "text_key").distinct()
+    kept = near_duplicates(docs, percent).where("kept").select("doc_id", "text_key").distinct()
     working = docs.toDF(*columns).withColumn("row_id", F.col(doc_id)).withColumn("row_key", F.unhex(F.md5(text)))
     same = working.row_id.eqNullSafe(kept.doc_id) & working.row_key.eqNullSafe(kept.text_key)
     return working.join(kept, same, "left_semi").dropDuplicates(["row_id", "row_key"]).select(*columns).toDF(*docs.columns)

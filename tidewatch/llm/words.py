@@ -46,8 +46,8 @@ def _prime_cycle(base: int, size: int) -> np.ndarray:
 
 
 def _grow(n: int) -> None:
-    """Powers of the hash bases and of their inverses, modulo 2**64 and modulo _PRIME, up to n."""
-    global _powers, _inverses, _prime_powers, _prime_inverses
+    """Powers of the hash base and of its inverse modulo 2**64, up to n."""
+    global _powers, _inverses
     if len(_powers) < n:
         size = max(n, 2 * len(_powers), SLICE_BYTES + 1)
         steps = np.full(size, _BASE, dtype=np.uint64)
@@ -55,8 +55,13 @@ def _grow(n: int) -> None:
         _powers = np.cumprod(steps, dtype=np.uint64)
         steps[1:] = pow(_BASE, -1, 1 << 64)
         _inverses = np.cumprod(steps, dtype=np.uint64)
-        _prime_powers = _prime_cycle(_PRIME_BASE, size)
-        _prime_inverses = _prime_cycle(pow(_PRIME_BASE, -1, _PRIME), size)
+
+
+def _grow_prime(n: int) -> None:
+    """The same for the second base modulo _PRIME."""
+    global _prime_powers, _prime_inverses
+    if len(_prime_powers) < n:
+        _prime_powers, _prime_inverses = _prime_cycle(_PRIME_BASE, n), _prime_cycle(pow(_PRIME_BASE, -1, _PRIME), n)
 
 
 def _fold(values: np.ndarray) -> np.ndarray:
@@ -84,6 +89,7 @@ def range_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     hashes = (sums[ends] - sums[starts]) * _inverses[starts] + (ends - starts).astype(np.uint64)
     long = np.flatnonzero(ends - starts >= LONG)
     if len(long):
+        _grow_prime(n + 1)
         starts, ends = starts[long], ends[long]
         np.cumsum(_fold(_fold(_fold(codes)) * _prime_powers[:n]), out=sums[1:], dtype=np.uint64)  # no overflow below 2**31 codes
         hashes[long] ^= mix(_fold(_fold(sums[ends] - sums[starts])) * _prime_inverses[starts] % np.uint64(_PRIME))
