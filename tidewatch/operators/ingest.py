@@ -161,14 +161,24 @@ def _messages(df: DataFrame) -> DataFrame:
     return distinct_messages(df.select(*MESSAGE_KEY, "timestamp", "key", "value"))
 
 
+def typed_speedboats(messages: DataFrame, zero_fill: bool = False) -> DataFrame:
+    """Typed speedboat reports of valid messages; copies stay."""
+    return _valid(decode(messages, SPEEDBOAT_FIELDS, zero_fill), SPEEDBOAT_COLUMNS)
+
+
+def typed_sailboats(messages: DataFrame) -> DataFrame:
+    """Typed sailboat position fixes of valid messages; copies stay."""
+    return _valid(decode(messages, SAILBOAT_FIELDS), SAILBOAT_COLUMNS)
+
+
 def ingest_speedboats(df: DataFrame, zero_fill: bool = False) -> DataFrame:
     """Typed speedboat reports: one row per distinct valid message."""
-    return _valid(decode(_messages(df), SPEEDBOAT_FIELDS, zero_fill), SPEEDBOAT_COLUMNS)
+    return typed_speedboats(_messages(df), zero_fill)
 
 
 def ingest_sailboats(df: DataFrame) -> DataFrame:
     """Typed sailboat position fixes: one row per distinct valid message."""
-    return _valid(decode(_messages(df), SAILBOAT_FIELDS), SAILBOAT_COLUMNS)
+    return typed_sailboats(_messages(df))
 
 
 def ingest_boats(df: DataFrame) -> DataFrame:

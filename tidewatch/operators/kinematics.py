@@ -46,12 +46,17 @@ def pairwise_velocity(sailboats: DataFrame, bucket_seconds: int = DEFAULT_BUCKET
     infinity for a changed one; ``defined`` is false when a component is NaN.
     """
     pairs = _with_previous(sailboats, ["name"], ["x", "y", "t"], bucket_seconds).where(F.col("prev").isNotNull())
-    dt = F.col("t") - F.col("prev.t")
-    vx = ieee_divide(F.col("x") - F.col("prev.x"), dt)
-    vy = ieee_divide(F.col("y") - F.col("prev.y"), dt)
-    out = pairs.select("topic", "partition", "offset", "name", F.lit("Sailboat").alias("type"),
-                       F.col("prev.x").alias("x"), F.col("prev.y").alias("y"),
-                       vx.alias("vx"), vy.alias("vy"), F.col("prev.t").alias("t"), "ts")
+    return velocity_from_previous(pairs, "prev")
+
+
+def velocity_from_previous(fixes: DataFrame, prev: str) -> DataFrame:
+    """The rows of ``pairwise_velocity``, from fixes that hold the one before as a struct (x, y, t)."""
+    dt = F.col("t") - F.col(f"{prev}.t")
+    vx = ieee_divide(F.col("x") - F.col(f"{prev}.x"), dt)
+    vy = ieee_divide(F.col("y") - F.col(f"{prev}.y"), dt)
+    out = fixes.select("topic", "partition", "offset", "name", F.lit("Sailboat").alias("type"),
+                       F.col(f"{prev}.x").alias("x"), F.col(f"{prev}.y").alias("y"),
+                       vx.alias("vx"), vy.alias("vy"), F.col(f"{prev}.t").alias("t"), "ts")
     return out.select("topic", "partition", "offset", "name", "type", "x", "y", "vx", "vy",
                       heading(F.col("vx"), F.col("vy")).alias("orientation"), "t",
                       (~F.isnan("vx") & ~F.isnan("vy")).alias("defined"), "ts")
@@ -72,12 +77,16 @@ def anchored_velocity(sailboats: DataFrame, bucket_seconds: int = DEFAULT_BUCKET
     fixes = with_arrival(sailboats)
     anchored = first_row(fixes, ["name"], "arr", ["x", "y", "t", "arr"], "anchor",
                          time_bucket(F.col("ts"), bucket_seconds))
-    later = anchored.where(F.col("arr") != F.col("anchor.arr"))
-    dt = F.col("t") - F.col("anchor.t")
+    return velocity_from_anchor(anchored.where(F.col("arr") != F.col("anchor.arr")), "anchor")
+
+
+def velocity_from_anchor(fixes: DataFrame, anchor: str) -> DataFrame:
+    """The rows of ``anchored_velocity``, from later fixes that hold the first one as a struct (x, y, t)."""
+    dt = F.col("t") - F.col(f"{anchor}.t")
     same = dt == 0
-    vx = F.when(same, F.lit(float("nan"))).otherwise(ieee_divide(F.col("x") - F.col("anchor.x"), dt))
-    vy = F.when(same, F.lit(float("nan"))).otherwise(ieee_divide(F.col("y") - F.col("anchor.y"), dt))
-    out = later.select("topic", "partition", "offset", "name", F.lit("sailboat").alias("type"),
+    vx = F.when(same, F.lit(float("nan"))).otherwise(ieee_divide(F.col("x") - F.col(f"{anchor}.x"), dt))
+    vy = F.when(same, F.lit(float("nan"))).otherwise(ieee_divide(F.col("y") - F.col(f"{anchor}.y"), dt))
+    out = fixes.select("topic", "partition", "offset", "name", F.lit("sailboat").alias("type"),
                        "x", "y", vx.alias("vx"), vy.alias("vy"), "t", "ts")
     return out.select(*ENRICHED_COLUMNS[:9], heading(F.col("vx"), F.col("vy")).alias("orientation"), "t", "ts")
 

@@ -21,6 +21,7 @@ from tidewatch.schemas import BOAT_TOPIC, ENRICHED_COLUMNS, MESSAGE_KEY, SAILBOA
 from tidewatch.session import materialize
 from tidewatch.sources.landed import arrival
 from tidewatch.streaming import state
+from tidewatch.streaming.tracks import stream_velocity
 
 FLEET_COLUMNS = [*ENRICHED_COLUMNS, "colliding"]
 DETECTION_COLUMNS = [*ENRICHED_COLUMNS, "collision_warning", "obliterated"]
@@ -39,29 +40,6 @@ def _start(stream: DataFrame, fn, checkpoint: str, trigger: dict | None) -> Stre
 
 # ---------------------------------------------------------------- per-boat state in micro-batches
 
-def _sail_step(spark, batch_sail: DataFrame, root: str, batch_id: int, kind: str) -> DataFrame:
-    """Velocity rows of a batch's sailboat fixes, continuing from the kept fix per boat.
-
-    ``kind`` is 'pairwise' (state: each boat's last fix) or 'anchored'
-    (state: each boat's first fix, never replaced).
-    """
-    cols = ["topic", "partition", "offset", "ts", "name", "x", "y", "t"]
-    kept = state.read_before(spark, f"{root}/{kind}", batch_id)
-    fixes = batch_sail.select(*cols)
-    both = fixes if kept is None else kept.select(*cols).unionByName(fixes)
-    both = materialize(both)
-    if kind == "pairwise":
-        rows = kinematics.pairwise_velocity(both)
-        keep = last_per_key(kinematics.with_arrival(both), ["name"], "arr")
-    else:
-        rows = kinematics.anchored_velocity(both)
-        first = kinematics.with_arrival(both).groupBy("name").agg(
-            F.min_by(F.struct(*[c for c in cols if c != "name"]), F.col("arr")).alias("_f"))
-        keep = first.select("name", *[F.col("_f." + c).alias(c) for c in cols if c != "name"])
-    state.write_version(keep.select(*cols), f"{root}/{kind}", batch_id)
-    return rows
-
-
 def _collision_step(spark, batch_rows: DataFrame, root: str, batch_id: int,
                     threshold: float) -> DataFrame:
     """Flags for a batch's fleet rows, with every name's last earlier row as obstacle."""
@@ -78,10 +56,12 @@ def _collision_step(spark, batch_rows: DataFrame, root: str, batch_id: int,
     return flagged.drop("_probe")
 
 
-def _decoded(batch: DataFrame):
-    speed = ingest.ingest_speedboats(batch.where(F.col("topic") == SPEEDBOAT_TOPIC))
-    sail = ingest.ingest_sailboats(batch.where(F.col("topic") == SAILBOAT_TOPIC))
-    return speed, sail
+def _fleet_stream(stream: DataFrame, kind: str) -> DataFrame:
+    """Speedboats with heading and sailboats with velocity, from a stream of both raw feeds."""
+    feed = lambda topic: _unique(stream.where(F.col("topic") == topic))
+    headed = kinematics.speedboat_heading(ingest.typed_speedboats(feed(SPEEDBOAT_TOPIC)))
+    sail = stream_velocity(ingest.typed_sailboats(feed(SAILBOAT_TOPIC)), kind)
+    return kinematics.union_fleet(headed, sail.where(~F.isnan("vx") & ~F.isnan("vy")))
 
 
 def start_fleet_enrich(stream: DataFrame, output: str, checkpoint: str,
@@ -89,60 +69,45 @@ def start_fleet_enrich(stream: DataFrame, output: str, checkpoint: str,
                        records: str | None = None) -> StreamingQuery:
     """The flagship job on a stream of both raw feeds.
 
-    Per micro-batch: decode, continue each sailboat's pairwise velocity from
-    its kept last fix, merge with the speedboats, flag collisions against
-    every name's kept last position, write the rows (and, with ``records``,
-    the Boat records keyed by name), then store the new state.
+    Each sailboat's last fix is kept in keyed state. Per micro-batch, rows are
+    flagged against every name's kept last position and written (with
+    ``records``, also as Boat records keyed by name); then the new positions
+    are stored.
     """
     def step(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = materialize(batch)
-        speed, sail = _decoded(batch)
-        headed = kinematics.speedboat_heading(speed)
-        sail_rows = kinematics.drop_undefined_velocity(_sail_step(spark, sail, checkpoint + "/state", batch_id,
-                                                                   "pairwise"))
-        merged = kinematics.with_arrival(kinematics.union_fleet(headed, sail_rows))
-        flagged = _collision_step(spark, merged, checkpoint + "/state", batch_id, threshold)
+        rows = kinematics.with_arrival(materialize(batch))
+        flagged = _collision_step(batch.sparkSession, rows, checkpoint + "/state", batch_id, threshold)
         out = materialize(flagged.select(*FLEET_COLUMNS))
         state.write_batch_output(out, output, batch_id)
         if records:
             state.write_batch_output(export.as_messages(export.export_records(out), BOAT_TOPIC), records, batch_id)
 
-    return _start(_unique(stream), step, checkpoint, trigger)
+    return _start(_fleet_stream(stream, "pairwise"), step, checkpoint, trigger)
 
 
 def start_detection(stream: DataFrame, output: str, checkpoint: str, trigger: dict | None = None,
                     records: str | None = None) -> StreamingQuery:
-    """The second pipeline on a stream of both raw feeds, with each sailboat's first fix as state."""
+    """The second pipeline on a stream of both raw feeds, with each sailboat's first fix in keyed state.
+
+    With ``records``, the boat records that the detections are decoded from are written too.
+    """
     def step(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = materialize(batch)
-        speed, sail = _decoded(batch)
-        headed = kinematics.speedboat_heading(speed).select(*ENRICHED_COLUMNS, "ts")
-        anchored = _sail_step(spark, sail, checkpoint + "/state", batch_id, "anchored")
-        anchored = anchored.where(~F.isnan("vx") & ~F.isnan("vy")).select(*ENRICHED_COLUMNS, "ts")
-        merged = headed.unionByName(anchored)
-        published = materialize(merged.select("topic", "partition", "offset", "ts", F.col("name").alias("key"),
-                                              F.to_json(export.boat_struct()).alias("value")))
+        published = materialize(batch.select("topic", "partition", "offset", "ts", F.col("name").alias("key"),
+                                             F.to_json(export.boat_struct()).alias("value")))
         if records:
             state.write_batch_output(published, records, batch_id)
         from tidewatch.plans.jobs import redecode_detections
         state.write_batch_output(redecode_detections(published), output, batch_id)
 
-    return _start(_unique(stream), step, checkpoint, trigger)
+    return _start(_fleet_stream(stream, "anchored"), step, checkpoint, trigger)
 
 
 def start_sail_velocity(stream: DataFrame, output: str, checkpoint: str, kind: str = "pairwise",
                         trigger: dict | None = None) -> StreamingQuery:
     """Sailboat velocity on a raw sailboat stream: 'pairwise' (last fix kept) or 'anchored' (first fix kept)."""
-    def step(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        sail = ingest.ingest_sailboats(materialize(batch))
-        rows = _sail_step(spark, sail, checkpoint + "/state", batch_id, kind)
-        cols = [*ENRICHED_COLUMNS, "defined"] if kind == "pairwise" else ENRICHED_COLUMNS
-        state.write_batch_output(rows.select(*cols), output, batch_id)
-
-    return _start(_unique(stream), step, checkpoint, trigger)
+    cols = [*ENRICHED_COLUMNS, "defined"] if kind == "pairwise" else ENRICHED_COLUMNS
+    rows = stream_velocity(ingest.typed_sailboats(_unique(stream)), kind).select(*cols)
+    return _start(rows, lambda batch, batch_id: state.write_batch_output(batch, output, batch_id), checkpoint, trigger)
 
 
 def start_flag_collisions(stream: DataFrame, output: str, checkpoint: str,
