@@ -5,7 +5,9 @@ import datetime as dt
 import pytest
 from pyspark.errors import AnalysisException
 
+from tidewatch.operators.kinematics import with_arrival
 from tidewatch.plans import jobs
+from tidewatch.streaming import state
 
 UTC = dt.timezone.utc
 
@@ -27,11 +29,21 @@ def test_upsert_ignores_order_and_repeats_of_batches(spark, data_dir, tmp_path):
     fleet.fleet_state_upsert(feed, str(tmp_path), days=days[half:])  # a later call goes on from the kept table
     out = fleet.fleet_state_upsert(feed, str(tmp_path), days=days[:half] + days[:1])
     assert rows(out) == rows(jobs.fleet_snapshot(spark, data_dir))
-    assert len(list(tmp_path.glob("version=*"))) == 2
+
+
+def test_upsert_of_one_boat_rewrites_one_bucket(spark, data_dir, tmp_path):
+    boats = with_arrival(jobs.ingest_boats(spark, data_dir))
+    state.upsert_latest(boats, str(tmp_path))
+    before = set(tmp_path.glob("bucket=*/*.parquet"))
+    name = boats.first().name
+    state.upsert_latest(boats.where(boats.name == name), str(tmp_path))
+    gone = before - set(tmp_path.glob("bucket=*/*.parquet"))
+    assert len({f.parent for f in before}) > 1 and len({f.parent for f in gone}) == 1
+    assert state.read_latest(spark, str(tmp_path)).count() == jobs.fleet_snapshot(spark, data_dir).count()
 
 
 def test_damaged_state_is_an_error(spark, data_dir, tmp_path):
-    (tmp_path / "version=3").mkdir()
+    (tmp_path / "bucket=3").mkdir()
     with pytest.raises(AnalysisException):
         jobs.fleet_state_upsert(spark, data_dir, str(tmp_path))
 

@@ -106,3 +106,14 @@ def test_nearest_distance_with_one_stray_boat(spark):
         if name != "far":
             assert got[i] == (pytest.approx(min(near)) if near else None)
         last[name] = (x, y)
+
+
+def test_crowded_waters_form_no_pairs(spark, monkeypatch):
+    """2,000 made-up boats in one small cell: all but the first are flagged by counting, and only that one is paired."""
+    paired = []
+    original = proximity.matches
+    monkeypatch.setattr(proximity, "matches", lambda fleet, radius, probes: paired.append(probes.count()) or original(fleet, radius, probes))
+    rng = random.Random(1)
+    fleet = fleet_frame(spark, [(f"b{i}", rng.uniform(0.1, 6.9), rng.uniform(0.1, 6.9)) for i in range(2000)])
+    flags = proximity.flag_collisions(fleet)
+    assert paired == [1] and flags.where("colliding").count() == 1999

@@ -49,17 +49,12 @@ def fleet_history_intervals(boats: DataFrame, bucket_seconds: int = DEFAULT_BUCK
                        F.col("_next").isNull().alias("is_current"))
 
 
-def _merge(state: DataFrame, incoming: DataFrame) -> DataFrame:
-    both = state.unionByName(incoming)
-    return last_per_key(both, ["name"], "arr")
-
-
 def fleet_state_upsert(feed: DataFrame, state_path: str, days: list | None = None) -> DataFrame:
     """Keep a name-keyed fleet table up to date by applying daily batches of the boat feed as upserts.
 
-    The table lives under ``state_path`` and outlasts the call: a later call continues from its newest version. A record
-    replaces the stored one only if it arrived later, so days may come in any order, or twice. Each day's messages are
-    selected by broker time before they are decoded.
+    The table lives under ``state_path`` and outlasts the call: a later call goes on from it. A record replaces the stored
+    one only if it arrived later, so days may come in any order, or twice. A day rewrites only the buckets of its boats.
+    Each day's messages are selected by broker time before they are decoded.
     """
     spark = feed.sparkSession
     day_of = F.floor(F.unix_seconds("timestamp") / 86400)
@@ -69,11 +64,8 @@ def fleet_state_upsert(feed: DataFrame, state_path: str, days: list | None = Non
         start = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
         end = start + dt.timedelta(days=1)
         messages = feed.where((F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(end)))
-        batch = last_per_key(with_arrival(ingest_boats(messages)), ["name"], "arr").select(*SNAPSHOT_COLUMNS, "arr")
-        current = state.read_before(spark, state_path, 1 << 62)
-        version = (state.versions(spark, state_path) or [-1])[-1] + 1
-        state.write_version(batch if current is None else _merge(current, batch), state_path, version)
-    current = state.read_before(spark, state_path, 1 << 62)
+        state.upsert_latest(with_arrival(ingest_boats(messages)).select(*SNAPSHOT_COLUMNS, "arr"), state_path)
+    current = state.read_latest(spark, state_path)
     return fleet_snapshot(ingest_boats(feed)) if current is None else current.select(*SNAPSHOT_COLUMNS)
 
 

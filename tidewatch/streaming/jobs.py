@@ -129,8 +129,9 @@ def start_fleet_snapshot(stream: DataFrame, output: str, checkpoint: str,
     """Live fleet table: a streaming max-by-arrival per name in update mode, upserted into ``output``.
 
     Invalid records take part in the aggregate with a null ordering, which
-    ``max_by`` ignores, so no filter has to run before the aggregate. The
-    table is versioned like the other state; read it with ``read_latest_version``.
+    ``max_by`` ignores, so no filter has to run before the aggregate. Each
+    batch rewrites only the buckets of its boats; read the table with
+    ``state.read_latest``.
     """
     decoded = ingest.decode(stream, ingest.BOAT_FIELDS).withColumn(
         "colliding", F.coalesce("colliding", F.lit(False)))
@@ -140,19 +141,12 @@ def start_fleet_snapshot(stream: DataFrame, output: str, checkpoint: str,
         F.max_by(F.struct(*cols, "arr"), F.when(F.col("reason").isNull(), F.col("arr"))).alias("_l"))
     updates = latest.where(F.col("_l").isNotNull()).select(
         "name", *[F.col("_l." + c).alias(c) for c in cols], F.col("_l.arr").alias("arr"))
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        current = state.read_before(spark, output, batch_id)
-        merged = batch if current is None else last_per_key(current.unionByName(batch), ["name"], "arr")
-        state.write_version(merged, output, batch_id)
-
-    return (updates.writeStream.outputMode("update").foreachBatch(step)
+    return (updates.writeStream.outputMode("update").foreachBatch(lambda batch, _: state.upsert_latest(batch, output))
             .option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
 def read_latest_version(spark, root: str) -> DataFrame | None:
-    """The newest version of a versioned table (e.g. the live fleet table)."""
+    """The newest version of a versioned table."""
     return state.read_before(spark, root, 1 << 62)
 
 
