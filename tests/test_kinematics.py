@@ -1,4 +1,4 @@
-"""Velocity rules on made-up fixes: a two-boat case and edge cases."""
+"""Velocity rules on known fixes: a two-boat case and edge cases."""
 
 import math
 
