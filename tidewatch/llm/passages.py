@@ -24,7 +24,7 @@ from tidewatch.llm.repeats import join_repeated, join_steps, merge_spans, repeat
 from tidewatch.llm.words import SPACED, flat, mix, range_hashes, slices, split_words
 
 WINDOW = 20
-_GRAM = 3
+_GRAM = 5
 _BYTES = 6
 #: Paths with one anchor that are compared in one task.
 CROWD = 5000
