@@ -13,20 +13,23 @@ import numpy as np
 
 def _order_ranks(ranks: np.ndarray) -> np.ndarray:
     """Suffix order of a string of ranks, by doubling: its alphabet is about as large as the string, so there are no buckets
-    to sweep."""
+    to sweep. Only suffixes that still tie are sorted again."""
     n, step = len(ranks), 1
+    order = np.argsort(ranks)
+    places, key = np.arange(n), ranks[order]
+    ranks = np.zeros(n + 1, dtype=np.int64)  # the place of the first suffix that ties with each, from 1; 0 is the empty suffix
     while True:
-        key = ranks * np.int64(n + 1)
-        key[: n - step] += ranks[step:] + 1
-        order = np.argsort(key, kind="stable")
-        new = np.ones(n, dtype=np.int64)
-        new[0] = 0
-        new[1:] = key[order][1:] != key[order][:-1]
-        ranks = np.empty(n, dtype=np.int64)
-        ranks[order] = np.cumsum(new)
-        if ranks[order[-1]] == n - 1 or step >= n:
+        new = np.append(True, key[1:] != key[:-1])
+        ranks[order[places]] = places[np.maximum.accumulate(np.where(new, np.arange(len(places)), 0))] + 1
+        tied = ~(new & np.append(new[1:], True))
+        places = places[tied]
+        if not len(places):
             return order
-        step = min(2 * step, n)
+        held = order[places]
+        key = ranks[held] * np.int64(n + 1) + ranks[np.minimum(held + step, n)]
+        by = np.argsort(key)
+        order[places], key = held[by], key[by]
+        step *= 2
 
 
 def _induce(text: np.ndarray, smaller: np.ndarray, heads: np.ndarray, leftmost: np.ndarray) -> np.ndarray:
@@ -93,6 +96,16 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     return _induce(text, smaller, heads, leftmost)
 
 
+def _equal_bytes(apart: np.ndarray) -> np.ndarray:
+    """How many of eight bytes agree before the first that doesn't, from the two words' difference."""
+    count = np.zeros(len(apart), dtype=np.int64)
+    for size in (4, 2, 1):
+        agree = apart & np.uint64((1 << 8 * size) - 1) == 0
+        count += np.where(agree, size, 0)
+        apart = np.where(agree, apart >> np.uint64(8 * size), apart)
+    return count + (apart == 0)
+
+
 def common_prefixes(text: np.ndarray, array: np.ndarray, limit: int) -> np.ndarray:
     """For each place of the suffix array, the length shared with the suffix before it, counted up to ``limit``."""
     n = len(text)
@@ -103,16 +116,18 @@ def common_prefixes(text: np.ndarray, array: np.ndarray, limit: int) -> np.ndarr
     breaks = np.ones(n, dtype=bool)
     inner = np.flatnonzero((before > 0) & (places > 0))
     breaks[inner] = text[inner - 1] != text[before[inner] - 1]
-    start = np.flatnonzero(breaks)
+    start = np.flatnonzero(breaks & (before >= 0))
+    padded = np.concatenate((text.astype(np.uint8), np.zeros(8, np.uint8)))
+    words = np.lib.stride_tricks.as_strided(padded.view(), (n + 1, 8), (1, 1)).copy().view("<u8").ravel()  # eight bytes from each place on
     length = np.zeros(n, dtype=np.int64)
-    active = start[before[start] >= 0]
-    padded = np.concatenate((text, np.zeros(1, text.dtype)))
+    active = start
     while len(active):
         one, other = active + length[active], before[active] + length[active]
-        same = (one < n) & (other < n)
-        same &= padded[np.minimum(one, n)] == padded[np.minimum(other, n)]
-        active = active[same]
-        length[active] += 1
+        apart = words[np.minimum(one, n)] ^ words[np.minimum(other, n)]
+        same = _equal_bytes(apart)
+        length[active] += same
+        active = active[(same == 8) & (one + 8 < n) & (other + 8 < n)]
+    length[start] = np.minimum(length[start], n - np.maximum(start, before[start]))
     latest = np.maximum.accumulate(np.where(breaks, places, 0))
     length = length[latest] - (places - latest)
     return np.minimum(length[array], limit)
