@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 _SHIFT = np.uint64(32)
@@ -106,7 +106,10 @@ def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The batches cut into runs of whole rows of about SLICE_BYTES of text, which bounds the memory of array work."""
+    """The batches cut into runs of whole rows of about SLICE_BYTES of text, which bounds the memory of array work.
+
+    Arrow keeps the memory of finished batches; it is given back after each one, as several workers share an executor.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -115,6 +118,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
         for a, b in zip(cuts, cuts[1:]):
             yield batch.slice(a, b - a)
+        del batch
+        pa.default_memory_pool().release_unused()
 
 
 @dataclass
