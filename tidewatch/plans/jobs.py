@@ -17,7 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.operators import bridge, courses, encounters, export, fleet, ingest, kinematics, monitor, names, programs, proximity, voyages
+from tidewatch.operators import (backfill, bridge, courses, encounters, export, fields, fleet, ingest, kinematics, monitor, names, programs, proximity,
+                                 track_archive as archives, voyages)
 from tidewatch.operators.ingest import BOAT_FIELDS, SAILBOAT_FIELDS, SPEEDBOAT_FIELDS
 from tidewatch.schemas import BOAT_TOPIC, DETECTION_TOPIC, ENRICHED_COLUMNS, MESSAGE_KEY
 from tidewatch.session import checkpoint_dir, materialize
@@ -28,6 +29,7 @@ log = logging.getLogger("tidewatch")
 UTC = dt.timezone.utc
 AS_OF_DEFAULT = dt.datetime(2026, 6, 4, 12, 0, tzinfo=UTC)
 SILENT_CUTOFF_DEFAULT = dt.datetime(2026, 6, 7, 18, 0, tzinfo=UTC)
+LATE_DEFAULT = "topic = 'raw_sailboat_data' and ts >= timestamp'2026-06-03 00:00:00Z' and ts < timestamp'2026-06-04 00:00:00Z'"
 RELAY_TOPICS_DEFAULT = ("harbor_log", "ops_alerts")
 SUBSCRIBE_TOPICS_DEFAULT = ("boat_data", "boats_detected", "ops_alerts")
 
@@ -518,3 +520,44 @@ def voyage_log(spark, folder):
     speed = ingest.ingest_speedboats(speedboat_reports(spark, folder)).select(*cols)
     reports = speed.unionByName(ingest.ingest_sailboats(sailboat_reports(spark, folder)).select(*cols))
     return voyages.voyage_log(materialize(reports), fleet_enrich_batch(spark, folder))
+
+
+def topic_fields(spark, folder):
+    """Every field in the JSON payloads of mixed traffic, with its types and how often it occurs."""
+    return fields.topic_fields(topic_traffic(spark, folder))
+
+
+def track_archive(spark, folder, output_path: str | None = None, within: float = 1.0):
+    """The fleet's tracks thinned to the reports that rebuild all others to ``within`` their distance.
+
+    They are written by day to ``output_path`` or else a new folder below the shared one, and checked against all rows from there.
+    """
+    rows = materialize(_union(spark, folder))
+    path = output_path or _new_folder(spark, "tracks")
+    kept = archives.track_archive(rows, within)
+    kept.repartitionByRange("day", "topic", "name").write.partitionBy("day").mode("errorifexists").parquet(path)
+    written = spark.read.schema(kept.schema).parquet(path).select(*kept.columns)
+    off = archives.rows_off_track(rows, written, within).first()
+    if off:
+        raise RuntimeError(f"the archive does not rebuild {off}")
+    return written
+
+
+def fleet_backfill(spark, folder, output_path: str | None = None, late: str = LATE_DEFAULT, threshold: float = proximity.DEFAULT_THRESHOLD):
+    """What changes in the published fleet table once the messages that ``late`` selects (SQL on topic, partition, offset and ts) have landed.
+
+    The table is first published without them, in ``output_path`` or else a new folder below the shared one, and then corrected there.
+    """
+    headed, sail = materialize(_headed(spark, folder)), _sail(spark, folder)
+
+    def flagged(keep: str) -> DataFrame:
+        velocity = kinematics.drop_undefined_velocity(kinematics.pairwise_velocity(sail.where(keep)))
+        rows = materialize(kinematics.with_arrival(kinematics.union_fleet(headed.where(keep), velocity)))
+        return proximity.flag_collisions(rows, threshold)
+
+    path = output_path or _new_folder(spark, "fleet")
+    backfill.publish(flagged(f"not ({late})"), path)
+    right = flagged("true").withColumn("day", F.to_date("arr.ts"))
+    found = materialize(backfill.corrections(backfill.read_published(spark, path), right))
+    backfill.apply_corrections(found, path)
+    return found.select(*MESSAGE_KEY, "change", *[c for c in FLEET_COLUMNS if c not in MESSAGE_KEY])
