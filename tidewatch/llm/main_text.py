@@ -27,6 +27,8 @@ from tidewatch.llm.words import slices
 
 MIN_PAGES = 8
 LEAST_IMPORTANCE = 0.2
+#: Each host's pages are read by up to this many tasks, every one with a copy of the site's short list of unimportant nodes.
+SITE_SLICES = 64
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -201,7 +203,8 @@ def main_texts(pages: DataFrame) -> DataFrame:
     """Per page: page_id, url and text."""
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
     pages = pages.select("page_id", "url", "html", F.coalesce(host, F.lit("")).alias("host"))
-    trees = style_trees(pages)
+    trees = style_trees(pages).withColumn("site_slice", F.explode(F.sequence(F.lit(0), F.lit(SITE_SLICES - 1))))
+    dealt = pages.withColumn("page_slice", F.pmod(F.xxhash64("page_id"), F.lit(SITE_SLICES)).cast("int"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
@@ -211,4 +214,4 @@ def main_texts(pages: DataFrame) -> DataFrame:
                                              names=["page_id", "url", "text"])
 
     schema = T.StructType([pages.schema["page_id"], pages.schema["url"], T.StructField("text", T.StringType())])
-    return pages.join(trees, pages.host == trees.site, "left").select("page_id", "url", "html", "unimportant").mapInArrow(read, schema)
+    return dealt.join(trees, (dealt.host == trees.site) & (dealt.page_slice == trees.site_slice), "left").select("page_id", "url", "html", "unimportant").mapInArrow(read, schema)
