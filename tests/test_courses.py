@@ -154,3 +154,20 @@ def test_late_and_equal_fixes(spark):
     df = spark.createDataFrame(rows, "name string, t double, arr long, x double, y double")
     got = {(r.instant, r.name_a, r.name_b): r.distance for r in encounters.boat_encounters(df).collect()}
     assert got == pytest.approx(encounters_by_loop(rows))
+
+
+def test_pairs_are_searched_once_for_all_steps_over_their_history(spark):
+    """Four made-up reports of one pair; each time that the search for pairs runs, it counts them."""
+    searched = spark.sparkContext.accumulator(0)
+
+    def count(distance: float) -> float:
+        searched.add(1)
+        return distance
+
+    at = lambda s: (dt.datetime(2026, 6, 1, 0, s, tzinfo=UTC), "f", 0, s)
+    arrival = "struct<ts: timestamp, topic: string, partition: int, offset: long>"
+    rows = [("A", "B", at(i), at(i + 2), at(i + 1), float(i)) for i in range(4)]
+    pairs = spark.createDataFrame(rows, f"a_name string, b_name string, a_arr {arrival}, a_nxt {arrival}, b_nxt {arrival}, distance double")
+    events = pairs.withColumn("distance", F.udf(count, "double")("distance"))
+    assert {r["opened"]["offset"] for r in courses._stretches(events, 60).collect()} == {0}
+    assert searched.value == 4
