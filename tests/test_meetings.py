@@ -1,4 +1,6 @@
-"""How many pairs the as-of join looks at."""
+"""How many pairs the as-of join looks at, and that its two forms agree."""
+
+import random
 
 from pyspark.sql import functions as F
 
@@ -17,3 +19,16 @@ def test_one_wide_box_does_not_bring_narrow_ones_together(spark):
     looked_at = candidates(fleet, box, box, 20.0).where("a_name <> b_name")
     assert looked_at.count() <= 2 * 400
     assert looked_at.where("a_name <> 'b200' and b_name <> 'b200'").count() == 0
+
+
+def test_near_positions_are_found_with_one_shuffle(spark):
+    """Made-up fleet with a busy boat, boats that fall silent and far positions: both forms of the join find the same pairs."""
+    rng = random.Random(5)
+    rows = [(rng.choice(["busy", f"b{rng.randrange(30)}"]), rng.uniform(-400, 400), rng.uniform(-40, 40)) for _ in range(1500)]
+    rows[3:3] = [("silent", 0.0, 0.0), ("far", 1e300, 0.0), ("far too", 1e300, 0.0)]
+    fleet = materialize(proximity.validity(fleet_frame(spark, rows)))
+    found = proximity.close_meetings(fleet, 10.0)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    pairs = lambda df: sorted((r.a_arr.offset, r.b_arr.offset, r.a_nxt, r.b_name, r.distance) for r in df.collect())
+    assert len(pairs(found)) > 100 and pairs(found) == pairs(proximity.close_meetings(fleet, 10.0, wide=True))
