@@ -32,3 +32,13 @@ def test_near_positions_are_found_with_one_shuffle(spark):
     assert plan.count("Exchange") == 1
     pairs = lambda df: sorted((r.a_arr.offset, r.b_arr.offset, r.a_nxt, r.b_name, r.distance) for r in df.collect())
     assert len(pairs(found)) > 100 and pairs(found) == pairs(proximity.close_meetings(fleet, 10.0, wide=True))
+
+
+def test_search_for_the_nearest_boat_widens_steadily(spark, monkeypatch):
+    """Made-up boats 50 apart: most reports find one within 160, so few are left to look further."""
+    radii = []
+    original = proximity.matches
+    monkeypatch.setattr(proximity, "matches", lambda fleet, radius, probes, **how: radii.append(radius) or original(fleet, radius, probes, **how))
+    rows = [(f"b{i}", 50.0 * i + (0 if i % 3 else 45), 0.0) for i in range(200)]
+    near = proximity.nearest_distance(fleet_frame(spark, rows))
+    assert radii[:3] == [10.0, 40.0, 160.0] and near.where("distance is null").count() == 1
