@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 import models
-from tidewatch.operators import proximity
+from tidewatch.operators import proximity, sequence
 from tidewatch.plans import jobs
 
 UTC = dt.timezone.utc
@@ -117,3 +117,26 @@ def test_crowded_waters_form_no_pairs(spark, monkeypatch):
     fleet = fleet_frame(spark, [(f"b{i}", rng.uniform(0.1, 6.9), rng.uniform(0.1, 6.9)) for i in range(2000)])
     flags = proximity.flag_collisions(fleet)
     assert paired == [1] and flags.where("colliding").count() == 1999
+
+
+def test_only_busy_boats_are_cut_into_time_buckets(spark, monkeypatch):
+    """One boat sends 60 reports, 20 others two each. Nothing but the busy one's buckets needs a join."""
+    names = ["busy"] * 60 + [f"b{i}" for i in range(20)] * 2
+    random.Random(5).shuffle(names)
+    fleet = fleet_frame(spark, [(name, 0.0, 0.0) for name in names])
+    after = {i: next((k for k in range(i + 1, len(names)) if names[k] == name), None) for i, name in enumerate(names)}
+    for most, joins in ((100, 0), (10, 1)):
+        monkeypatch.setattr(sequence, "BUSY_ROWS", most)
+        rows = proximity.validity(fleet)
+        assert rows._jdf.queryExecution().optimizedPlan().toString().count("Join") == joins
+        assert {r["offset"]: r["nxt"] and r["nxt"]["offset"] for r in rows.collect()} == after
+
+
+def test_busy_cells_are_counted_by_the_hour(spark, monkeypatch):
+    """Boats share cells or not, whether or not their cells' histories are cut."""
+    rng = random.Random(6)
+    fleet = proximity.validity(fleet_frame(spark, [(f"b{rng.randrange(30)}", rng.uniform(0, 60), rng.uniform(0, 60)) for _ in range(400)]))
+    whole = sorted(r["offset"] for r in proximity.in_shared_cells(fleet, 7.0).collect())
+    monkeypatch.setattr(sequence, "BUSY_ROWS", 10)
+    monkeypatch.setattr(proximity, "PRESENCE_SECONDS", 20)
+    assert whole and whole == sorted(r["offset"] for r in proximity.in_shared_cells(fleet, 7.0).collect())

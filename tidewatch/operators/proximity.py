@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.vector import distance, is_finite
 from tidewatch.operators.meetings import meetings, neighbours
-from tidewatch.operators.sequence import DEFAULT_BUCKET_SECONDS, next_row, running_sum, time_bucket
+from tidewatch.operators.sequence import busy_buckets, next_row, running_sum, time_bucket, time_buckets
 from tidewatch.session import materialize
 
 DEFAULT_THRESHOLD = 10.0
@@ -29,6 +29,7 @@ PRESENCE_SECONDS = 3600
 WIDE_SEARCH = 16.0  # first radii: beyond, a search area may hold much of the fleet
 SAME_CELL = 0.7  # the diagonal of a cell this wide is shorter than the threshold
 _CELL_LIMIT = 1 << 50
+_AREA = 64  # cells
 
 
 def grid_cell(c, size: float):
@@ -36,13 +37,13 @@ def grid_cell(c, size: float):
     return F.least(F.greatest(raw, F.lit(-_CELL_LIMIT)), F.lit(_CELL_LIMIT)).cast("long")
 
 
-def validity(fleet: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def validity(fleet: DataFrame, bucket_seconds: int | None = None) -> DataFrame:
     """Add ``nxt``: the arrival of the same name's next row (null for its last row).
 
     ``fleet`` needs topic, partition, offset, name, x, y and ``arr`` (arrival struct
-    whose first field is the broker time ``ts``).
+    whose first field is the broker time ``ts``), and should be written out.
     """
-    out = next_row(fleet, ["name"], "arr", ["arr"], "_next", time_bucket(F.col("arr.ts"), bucket_seconds))
+    out = next_row(fleet, ["name"], "arr", ["arr"], "_next", time_buckets(fleet, ["name"], F.col("arr.ts"), bucket_seconds))
     return out.withColumn("nxt", F.col("_next.arr")).drop("_next")
 
 
@@ -77,21 +78,23 @@ def close_meetings(fleet: DataFrame, radius: float = DEFAULT_THRESHOLD, probes:
         .where(F.col("distance") < r)
 
 
-def in_shared_cells(fleet: DataFrame, side: float, bucket_seconds: int = PRESENCE_SECONDS) -> DataFrame:
+def in_shared_cells(fleet: DataFrame, side: float) -> DataFrame:
     """topic, partition and offset of the rows that arrive in a grid cell where another boat is.
 
     Each row enters its cell when it arrives and leaves it with the boat's next row, so a running sum counts the boats present.
     """
     rows = fleet.where(is_finite(F.col("x")) & is_finite(F.col("y"))).select(
         grid_cell(F.col("x"), side).alias("cx"), grid_cell(F.col("y"), side).alias("cy"), "arr", "nxt")
+    area = [F.floor(F.col(c) / _AREA) for c in ("cx", "cy")]  # few enough to be counted before they are shuffled
+    hours = busy_buckets(rows, area, time_bucket(F.col("event.ts"), PRESENCE_SECONDS))
     event = lambda at, step: rows.where(F.col(at).isNotNull()).select("cx", "cy", F.struct(f"{at}.*", F.lit(step).alias("step")).alias("event"))
     events = event("arr", 1).unionByName(event("nxt", -1))
-    present = running_sum(events, ["cx", "cy"], "event", F.col("event.step"), time_bucket(F.col("event.ts"), bucket_seconds), "boats")
+    present = running_sum(events, ["cx", "cy"], "event", F.col("event.step"), hours, "boats")
     return present.where("event.step = 1 and boats > 1").select("event.topic", "event.partition", "event.offset")
 
 
 def flag_collisions(fleet: DataFrame, threshold: float = DEFAULT_THRESHOLD,
-                    bucket_seconds: int = DEFAULT_BUCKET_SECONDS, probe_col: str | None = None) -> DataFrame:
+                    bucket_seconds: int | None = None, probe_col: str | None = None) -> DataFrame:
     """The fleet rows with ``colliding``: true when another boat's last known position is within range.
 
     ``fleet`` needs topic, partition, offset, name, x, y and ``arr``; rows that
@@ -108,13 +111,13 @@ def flag_collisions(fleet: DataFrame, threshold: float = DEFAULT_THRESHOLD,
 
 
 def collision_pairs(fleet: DataFrame, threshold: float = DEFAULT_THRESHOLD,
-                    bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                    bucket_seconds: int | None = None) -> DataFrame:
     """Every (flagged report, other boat within range) pair with the distance."""
     return matches(fleet if "nxt" in fleet.columns else materialize(validity(fleet, bucket_seconds)), threshold)
 
 
 def nearest_distance(fleet: DataFrame, first_radius: float = DEFAULT_THRESHOLD, growth: float = 4.0,
-                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                     bucket_seconds: int | None = None) -> DataFrame:
     """For each fleet row, the nearest other boat's last known position and its distance.
 
     Searched ring by ring: with radius r, a nearest hit closer than r is

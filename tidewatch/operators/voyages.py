@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions.vector import distance
-from tidewatch.operators.sequence import carry, previous_row
+from tidewatch.operators.sequence import busy_buckets, carry, previous_row
 from tidewatch.schemas import MESSAGE_KEY
 
 SILENCE_SECONDS = 21_600.0
@@ -16,13 +16,14 @@ def voyage_log(reports: DataFrame, flags: DataFrame, silence: float = SILENCE_SE
     """One row per voyage of ``reports`` (message key, ts, name, x, y, t), with times, ends, distance and collision reports.
 
     Reports are ordered by the boat's own clock, so late ones take their place. A voyage starts where the clock is more than
-    ``silence`` seconds after the report before. ``flags`` holds the message keys with ``colliding``.
+    ``silence`` seconds after the report before. ``flags`` holds the message keys with ``colliding``. ``reports`` should be written out,
+    since they are counted first.
     """
     keys = ["topic", "name"]
     hit = flags.where("colliding").select(*MESSAGE_KEY, F.lit(1).alias("hit"))
     rows = reports.select(*MESSAGE_KEY, "name", "x", "y", "t", "ts").join(hit, MESSAGE_KEY, "left") \
         .withColumn("order", F.struct("t", "ts", "partition", "offset"))
-    bucket = F.floor(F.col("t") / 3600).cast("long")
+    bucket = busy_buckets(reports, keys, F.floor(F.col("t") / 3600).cast("long"))
     rows = previous_row(rows, keys, "order", ["x", "y", "t"], "before", bucket)
     starts = F.col("before").isNull() | (F.col("t") - F.col("before.t") > silence)
     rows = rows.withColumn("start", F.when(starts, F.col("t")))
