@@ -88,3 +88,21 @@ def test_groups_follow_links(spark):
     state = spark.createDataFrame([(n, x, 0.0) for n, x in points], "name string, x double, y double")
     found = {r.name: (r.group_id, r.group_size) for r in groups.proximity_groups(state, 10.0).collect()}
     assert found == {"a": ("a", 3), "b": ("a", 3), "c": ("a", 3), "f": ("f", 2), "g": ("f", 2)}
+
+
+def test_a_stream_batch_is_copied_once_before_it_is_flagged(spark, tmp_path, monkeypatch):
+    """Two made-up speedboat reports: flags come from one copy of the batch, records from the written rows."""
+    from conftest import landed_rows
+    from tidewatch.sources.landed import read_landed_stream
+    from tidewatch.streaming import jobs as streaming
+    from tidewatch.streaming.state import read_output
+
+    copies, original = [], streaming.materialize
+    monkeypatch.setattr(streaming, "materialize", lambda df: copies.append(df.columns) or original(df))
+    report = '{"Name":"%s","Position":{"x":%s,"y":0},"Velocity":{"x":1,"y":0},"Timestamp":5}'
+    landed_rows(spark, [(report % ("a", 0), "a"), (report % ("b", 3), "b")], "raw_speedboat_data").coalesce(1).write.parquet(f"{tmp_path}/in")
+    places = {k: f"{tmp_path}/{k}" for k in ("output", "checkpoint", "records")}
+    streaming.start_fleet_enrich(read_landed_stream(spark, f"{tmp_path}/in"), **places).awaitTermination()
+    assert {r["name"]: r["colliding"] for r in read_output(spark, places["output"]).collect()} == {"a": False, "b": True}
+    assert sorted(bytes(r["key"]) for r in read_output(spark, places["records"]).collect()) == [b"a", b"b"]
+    assert len(copies) == 1
