@@ -5,11 +5,12 @@ import datetime as dt
 import json
 import math
 
+import pandas as pd
 import pytest
 from conftest import landed_rows
 
 from tidewatch.operators import backfill, fields, monitor
-from tidewatch.operators.track_archive import rows_off_track, track_archive
+from tidewatch.operators.track_archive import _untorn, rows_off_track, track_archive
 from tidewatch.plans import jobs
 
 FLEET = "topic string, partition int, offset long, name string, type string, x double, y double, vx double, vy double, orientation double, t double, ts timestamp"
@@ -59,6 +60,15 @@ def test_busy_day_in_stretches(spark, stretch_rows):
     assert not rows_off_track(fleet, archive.where("name != 'turning' or offset % 2 = 0")).isEmpty()
 
 
+def test_many_short_days_are_followed_together():
+    """Made-up stretches of one to five rows, in frames that tear them."""
+    rows = pd.DataFrame([("a", f"boat {i // 3:02d}", i % 3, 1, k) for i in range(60) for k in range(i % 5 + 1)], columns=["topic", "name", "day", "stretch", "k"])
+    frames = list(_untorn(rows.iloc[i:i + 11] for i in range(0, len(rows), 11)))
+    assert pd.concat(frames, ignore_index=True).equals(rows) and len(frames) <= len(rows) // 11 + 2
+    assert sum(len(f[["name", "day"]].drop_duplicates()) for f in frames) == 60
+    assert [len(f) for f in _untorn(iter([rows[:1], rows[1:1], rows[1:2], rows[2:3]]))] == [1, 2]
+
+
 def test_archive_of_no_rows(spark):
     assert track_archive(spark.createDataFrame([], FLEET)).isEmpty()
 
