@@ -82,3 +82,19 @@ def test_streamed_rates_count_every_window(spark, tmp_path):
     rows = streams.read_latest_version(spark, str(tmp_path / "out")).collect()
     assert len(rows) == 19 and sum(r.messages for r in rows) == 1000
     assert max(r.messages for r in rows) == 100 and all(r.rate == pytest.approx(r.messages / 10) for r in rows)
+
+
+def test_stream_state_has_few_parts_on_disk(spark, tmp_path):
+    """However many shuffle partitions the session has; its own settings stay."""
+    landed_rows(spark, [("made up", None), ("for the test", None)]).write.parquet(str(tmp_path / "in"))
+    partitions, before = "spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set(partitions, "500")
+    try:
+        query = streams.start_filter_map(read_landed_stream(spark, str(tmp_path / "in")), str(tmp_path / "out"), str(tmp_path / "ckpt"))
+        query.awaitTermination()
+        assert spark.conf.get(partitions) == "500"
+    finally:
+        spark.conf.set(partitions, before)
+    state = query.recentProgress[0]["stateOperators"][0]
+    assert state["numShufflePartitions"] == max(streams.LEAST_PARTS, streams.PARTS_PER_CORE * spark.sparkContext.defaultParallelism)
+    assert any("rocksdb" in name.lower() for name in state["customMetrics"])
